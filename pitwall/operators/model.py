@@ -69,6 +69,22 @@ def dim_races_current(silver_races: DataFrame, silver_circuits: DataFrame) -> Da
     return race_circuit_pairs(silver_races, silver_circuits, same_batch=False).select(*DIM_RACES)
 
 
+def dim_races_touched(silver_races: DataFrame, silver_circuits: DataFrame,
+                      batches: list[str]) -> DataFrame:
+    """Race dimension rows whose race or circuit was stamped by one of ``batches``.
+
+    Refreshing exactly these pairs from the full silver tables after every
+    load keeps the dimension equal to the join of the current silver tables.
+    """
+    c = silver_circuits.select(
+        F.col("circuit_id").alias("_cid"), F.col("batch_id").alias("_cbatch"),
+        "circuit_name", "locality", "country",
+    )
+    joined = silver_races.join(c, silver_races["circuit_id"] == c["_cid"], "inner")
+    touched = F.col("batch_id").isin(batches) | F.col("_cbatch").isin(batches)
+    return joined.where(touched).select(*DIM_RACES)
+
+
 def session_flags(df: DataFrame) -> DataFrame:
     """is_win, is_podium and has_points; each NULL when its input is NULL."""
     return df.withColumns({
