@@ -23,6 +23,7 @@ failed.  ``incremental_refresh`` is the one-batch case.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -52,6 +53,7 @@ class LoadReport:
     bronze_ok: dict[str, list[str]] = field(default_factory=dict)
     failures: list[tuple[str, str, str]] = field(default_factory=list)  # (step, batch, error)
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
+    seconds: dict[str, float] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
@@ -135,9 +137,14 @@ def conform_entity(
         kept = kept.join(stamps, list(e.key), "left").where(
             F.col("_prior").isNull() | (F.col("batch_id") >= F.col("_prior"))
         ).select(*e.output_columns)
-    stage = wh.staging(f"changes_{e.name}")
-    kept.write.mode("overwrite").parquet(stage)
-    changes = wh.spark.read.parquet(stage).select(*e.output_columns)
+    if keep_changes:
+        changes = wh.stage(kept, f"changes_{e.name}")
+    else:
+        changes = kept
+    lw = Window.partitionBy(*e.key).orderBy(F.col("batch_id").desc())
+    source = changes.withColumn("_rn", F.row_number().over(lw)).where("_rn = 1").drop("_rn")
+    merged = merge.upsert(prior, source, e.key, guarded=True, now=now)
+    wh.replace_partitions("silver", e.name, merged)
     metrics = {**obs.get, **obs_kept.get}
     valid_rows = int(metrics.get("input_rows", 0)) - int(metrics.get("null_key_rows", 0))
     report.counts[e.name] = {
@@ -146,10 +153,6 @@ def conform_entity(
         "duplicate_rows": valid_rows - int(metrics.get("kept_rows", 0)),
         "kept_rows": int(metrics.get("kept_rows", 0)),
     }
-    lw = Window.partitionBy(*e.key).orderBy(F.col("batch_id").desc())
-    source = changes.withColumn("_rn", F.row_number().over(lw)).where("_rn = 1").drop("_rn")
-    merged = merge.upsert(prior, source, e.key, guarded=True, now=now)
-    wh.replace_partitions("silver", e.name, merged)
     return changes if keep_changes else None
 
 
@@ -175,7 +178,7 @@ def build_gold(
     """
     spark = wh.spark
     lookup = nationality_region(spark)
-    wh.overwrite("gold", "ref_nationality_region", lookup)
+    wh.overwrite("gold", "ref_nationality_region", lookup, staged=False)
 
     def stamped(name: str, batches: list[str]) -> DataFrame:
         return wh.read("silver", name).where(F.col("batch_id").isin(batches))
@@ -185,13 +188,13 @@ def build_gold(
         sets = [set(silver_ok.get(d, [])) for d in deps]
         return sorted(set.intersection(*sets)) if sets else []
 
-    for table in tables:
+    def run(table: str) -> None:
         batches = batches_for(table)
         missing = sorted(set(report.batches) - set(batches))
         for b in missing:
             report.fail(f"gold.{table}", b, "skipped: an input step failed")
         if not batches:
-            continue
+            return
         try:
             if table == "dim_races" and races_scope == "affected":
                 source = model.dim_races_touched(
@@ -218,6 +221,10 @@ def build_gold(
             for b in batches:
                 report.fail(f"gold.{table}", b, exc)
 
+    # The gold tables depend only on silver, not on each other: run them concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(run, tables))
+
 
 def load_batches(
     wh: Warehouse, landing_root: str, batch_ids: list[str], parallelism: int = 6,
@@ -233,28 +240,40 @@ def load_batches(
         if b is None or str(b).strip() == "":
             raise ValueError("batch_id must be a non-empty string")
     report = LoadReport(batches=batches)
+    t0 = time.perf_counter()
     ingest(wh, landing_root, batches, report, entities=entities, parallelism=parallelism)
+    report.seconds["bronze"] = time.perf_counter() - t0
     now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     silver_ok: dict[str, list[str]] = {}
     changes: dict[str, DataFrame] = {}
-    for name, e in ENTITIES.items():
-        if name not in entities:
-            continue
+
+    def run(name: str) -> None:
+        e = ENTITIES[name]
         ok = sorted(report.bronze_ok.get(name, []))
         for b in sorted(set(batches) - set(ok)):
             report.fail(f"silver.{name}", b, "skipped: bronze step failed")
         if not ok:
-            continue
+            return
+        t0 = time.perf_counter()
         try:
             ch = conform_entity(wh, e, ok, now, report, keep_changes=name in ("races", "circuits"))
+            report.seconds[f"silver.{name}"] = time.perf_counter() - t0
             silver_ok[name] = ok
             if ch is not None:
                 changes[name] = ch
         except Exception as exc:
             for b in ok:
                 report.fail(f"silver.{name}", b, exc)
+
+    # The six entity branches are independent: submit them as concurrent Spark jobs.
+    t0 = time.perf_counter()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(run, [n for n in ENTITIES if n in entities]))
+    report.seconds["silver"] = time.perf_counter() - t0
     gold_tables = tuple(t for t, deps in GOLD_DEPENDS.items() if set(deps) <= set(entities))
+    t0 = time.perf_counter()
     build_gold(wh, report, silver_ok, changes, now, races_scope, gold_tables)
+    report.seconds["gold"] = time.perf_counter() - t0
     wh.spark.catalog.clearCache()
     return report
 

@@ -41,6 +41,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
         self._own_staging: list[str] = []
+        self._schemas: dict | None = None
 
     # Paths -----------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -91,15 +92,37 @@ class Warehouse:
             return GOLD_PARTITION.get(name)
         return None
 
+    # Schemas ----------------------------------------------------------------
+    def schema(self, layer: str, name: str) -> T.StructType:
+        """The stored schema of a table, so reads never depend on file inference.
+
+        Silver and gold schemas are those the transforms produce from bronze;
+        they are found by analysing the transforms over empty bronze frames
+        (no Spark job runs).
+        """
+        if layer == "bronze":
+            return bronze_schema(ENTITIES[name])
+        if layer == "control":
+            from pitwall.operators.ledger import LEDGER_SCHEMA
+            return LEDGER_SCHEMA
+        if self._schemas is None:
+            from pitwall.plans.rebuild import rebuild
+            empty = {n: self.spark.createDataFrame([], bronze_schema(e)) for n, e in ENTITIES.items()}
+            state = rebuild(self.spark, empty)
+            self._schemas = {("silver", n): df.schema for n, df in state.silver.items()}
+            self._schemas.update({("gold", n): df.schema for n, df in state.gold.items()})
+        full = self._schemas[(layer, name)]
+        return T.StructType([full[c] for c in self.columns(layer, name)])
+
     # Reads ------------------------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
         """A stored table with its columns in table order."""
-        reader = self.spark.read
-        if layer == "bronze":
-            reader = reader.schema(bronze_schema(ENTITIES[name]))
-        df = reader.parquet(self.path(layer, name))
+        df = self.spark.read.schema(self.schema(layer, name)).parquet(self.path(layer, name))
         return df.select(*self.columns(layer, name))
 
+    def schema_of(self, layer: str, name: str):
+        return self.read(layer, name).schema
+
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
 
@@ -109,15 +132,34 @@ class Warehouse:
         target = f"{self.path('bronze', name)}/batch_id={batch_id}"
         df.drop("batch_id").write.mode("overwrite").parquet(target)
 
-    def overwrite(self, layer: str, name: str, df: DataFrame) -> None:
-        """Replace a whole table; a table that is read by ``df`` goes through staging."""
+    def _layout(self, df: DataFrame, part: str | None) -> DataFrame:
+        """Rows grouped so each partition value is written by few tasks.
+
+        The rebalance hint lets adaptive execution split a large partition
+        value over several tasks and merge small ones, so neither a hot
+        season nor many tiny files result.
+        """
+        return df.hint("rebalance", part) if part else df.hint("rebalance")
+
+    def stage(self, df: DataFrame, label: str, part: str | None = None) -> DataFrame:
+        """Write ``df`` to a new staging folder and return it re-read (lineage cut)."""
+        path = self.staging(label)
+        w = self._layout(df, part).write.mode("overwrite")
+        (w.partitionBy(part) if part else w).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def overwrite(self, layer: str, name: str, df: DataFrame, staged: bool = True) -> None:
+        """Replace a whole table.
+
+        ``staged`` writes a staging copy first, which is required when ``df``
+        reads the table it replaces.
+        """
         part = self.partition_column(layer, name)
-        stage = self.staging(f"{layer}_{name}")
-        w = df.select(*self.columns(layer, name)).write.mode("overwrite")
-        (w.partitionBy(part) if part else w).parquet(stage)
-        staged = self.spark.read.parquet(stage).select(*self.columns(layer, name))
-        w2 = staged.write.mode("overwrite")
-        (w2.partitionBy(part) if part else w2).parquet(self.path(layer, name))
+        out = df.select(*self.columns(layer, name))
+        if staged:
+            out = self.stage(out, f"{layer}_{name}", part)
+        w = self._layout(out, part).write.mode("overwrite")
+        (w.partitionBy(part) if part else w).parquet(self.path(layer, name))
 
     def replace_partitions(self, layer: str, name: str, df: DataFrame) -> None:
         """Replace the partitions present in ``df`` and keep all others."""
@@ -125,10 +167,9 @@ class Warehouse:
         if part is None or not self.exists(layer, name):
             self.overwrite(layer, name, df)
             return
-        stage = self.staging(f"{layer}_{name}")
-        df.select(*self.columns(layer, name)).write.mode("overwrite").partitionBy(part).parquet(stage)
-        staged = self.spark.read.parquet(stage).select(*self.columns(layer, name))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staged = self.stage(df.select(*self.columns(layer, name)), f"{layer}_{name}", part)
+        (self._layout(staged, part).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(layer, name)))
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
