@@ -106,30 +106,37 @@ def _restrict(df: DataFrame, e: Entity, seasons: list[int] | None) -> DataFrame:
 
 def conform_entity(
     wh: Warehouse, e: Entity, batches: list[str], now: Column, report: LoadReport,
-    keep_changes: bool, bronze: DataFrame | None = None,
+    keep_changes: bool, bronze: DataFrame | None = None, count_rows: bool = True,
 ) -> DataFrame | None:
     """Silver stage of one entity: clean the batches and merge them with the guard.
 
     Returns the accepted kept rows per batch (the batch's "changes") when
     ``keep_changes`` is set; the race dimension pairs races and circuits
-    from them.
+    from them.  With ``count_rows`` the cleaning counts are taken as
+    observation metrics of the write itself (no extra job); a
+    ``foreachBatch`` merge passes ``False``, since its micro-batch plans do
+    not report observations back to the caller.
     """
     if bronze is None:
         bronze = wh.read("bronze", e.name)
     bronze = bronze.where(F.col("batch_id").isin(batches))
     seasons = _seasons(bronze) if e.partition_by else None
-    obs = Observation(f"conform_{e.name}_{wh.run_id}")
-    silver_cols = conform.to_silver_columns(bronze, e).observe(
-        obs,
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(~conform.key_present(e)).alias("null_key_rows"),
-    )
+    silver_cols = conform.to_silver_columns(bronze, e)
+    if count_rows:
+        obs = Observation(f"conform_{e.name}_{wh.run_id}")
+        silver_cols = silver_cols.observe(
+            obs,
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(~conform.key_present(e)).alias("null_key_rows"),
+        )
     valid = conform.require_keys(silver_cols, e)
     w = Window.partitionBy("batch_id", *e.key).orderBy(*conform.dedup_order(e))
-    obs_kept = Observation(f"kept_{e.name}_{wh.run_id}")
     kept = conform.standardise(
         valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), e
-    ).select(*e.output_columns).observe(obs_kept, F.count(F.lit(1)).alias("kept_rows"))
+    ).select(*e.output_columns)
+    if count_rows:
+        obs_kept = Observation(f"kept_{e.name}_{wh.run_id}")
+        kept = kept.observe(obs_kept, F.count(F.lit(1)).alias("kept_rows"))
     prior = wh.read_or_none("silver", e.name)
     if prior is not None:
         prior = _restrict(prior, e, seasons)
@@ -145,6 +152,8 @@ def conform_entity(
     source = changes.withColumn("_rn", F.row_number().over(lw)).where("_rn = 1").drop("_rn")
     merged = merge.upsert(prior, source, e.key, guarded=True, now=now)
     wh.replace_partitions("silver", e.name, merged)
+    if not count_rows:
+        return changes if keep_changes else None
     metrics = {**obs.get, **obs_kept.get}
     valid_rows = int(metrics.get("input_rows", 0)) - int(metrics.get("null_key_rows", 0))
     report.counts[e.name] = {

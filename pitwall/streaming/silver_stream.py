@@ -37,7 +37,8 @@ def merge_micro_batch(target: Warehouse, entity: str):
         now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         for b in batches:
             report = LoadReport(batches=[b])
-            conform_entity(target, e, [b], now, report, keep_changes=False, bronze=df)
+            conform_entity(target, e, [b], now, report, keep_changes=False, bronze=df,
+                           count_rows=False)
         target.drop_staging()
 
     return run
