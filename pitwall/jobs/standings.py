@@ -48,12 +48,12 @@ def constructor_career_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 def wins_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Starts, points, wins and podiums per season and driver nationality region."""
     wh = warehouse_from_tables(spark, tables_dir)
-    return analytics.wins_by_region(wh.fact, wh.gold["dim_drivers"])
+    return analytics.wins_by_region(wh.scoring_fact(), wh.gold["dim_drivers"])
 
 
 def session_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows and wins per season and session type."""
-    return analytics.session_counts_by_type(warehouse_from_tables(spark, tables_dir).fact)
+    return analytics.session_counts_by_type(warehouse_from_tables(spark, tables_dir).scoring_fact())
 
 
 def dominant_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,11 @@ reduced to one row per (season, entity id) with partial (map-side)
 aggregation, so the shuffle carries pre-aggregated rows and a hot id never
 collects its raw rows in one task.  Ranking runs over those small per-season
 aggregates.
+
+The dashboard queries that number rows (sort positions, season options,
+shares of a season) use an ordered window without a partition, which runs
+in one task; each runs over an aggregate bounded by one season's drivers or
+constructors, or by the number of seasons, never over the fact.
 """
 
 from __future__ import annotations

@@ -60,6 +60,26 @@ def dedup_order(entity: Entity | str) -> list[Column]:
     return order
 
 
+def dedup_rank_key(entity: Entity | str) -> Column:
+    """The dedup order as one struct whose minimum is the surviving row.
+
+    Each column becomes (is NULL, value) so NULLs sort last; descending
+    numeric columns are negated.  Used with ``min_by`` so the survivor of a
+    (batch, key) group is found by partial (map-side) aggregation.
+    """
+    e = _entity(entity)
+    fields: list[Column] = []
+    i = 0
+    for c, desc in e.priority:
+        v = -F.col(c) if desc else F.col(c)
+        fields += [F.col(c).isNull().alias(f"n{i}"), v.alias(f"v{i}")]
+        i += 1
+    for c in [c for c in e.output_columns if c not in e.key and c != "batch_id"]:
+        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+        i += 1
+    return F.struct(*fields)
+
+
 def standardise(df: DataFrame, entity: Entity | str) -> DataFrame:
     e = _entity(entity)
     return df.withColumns({c: title_case(c) for c in e.title_cased})

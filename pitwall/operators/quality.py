@@ -91,22 +91,34 @@ def rejected_session_lines(bronze: DataFrame, entity: Entity | str) -> DataFrame
 
     A line is ``null_key`` when a key column is NULL, else ``duplicate`` when
     it is not the line the batch keeps for its key (same order as cleaning).
+    The kept line of each (batch, key) is found with ``min_by`` over a line
+    id, a partial aggregation, so a group of repeated copies is collapsed
+    map-side instead of being ranked in one task; the join back is an
+    equi-join on the key that adaptive execution splits when a key is hot.
     """
     e = ENTITIES[entity] if isinstance(entity, str) else entity
-    s = conform.to_silver_columns(bronze, e).withColumn("_ok", conform.key_present(e))
-    w = Window.partitionBy("batch_id", "_ok", *e.key).orderBy(*conform.dedup_order(e))
-    ranked = s.withColumn("_rn", F.row_number().over(w))
-    reason = F.when(~F.col("_ok"), F.lit("null_key")).when(F.col("_rn") > 1, F.lit("duplicate"))
-    return (
-        ranked.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(
-            F.lit(e.session_type).alias("session_type"), "batch_id",
-            F.element_at(F.split("source_file", "/"), -1).alias("file_name"),
-            "season", "round", F.col("constructor_id").alias("constructorId"),
-            F.col("driver_id").alias("driverId"), "points",
-            F.col("finish_position").alias("position"), "status", "reason",
-        )
+    s = (
+        conform.to_silver_columns(bronze, e)
+        .withColumn("_ok", conform.key_present(e))
+        .withColumn("_line", F.monotonically_increasing_id())
+    )
+    valid = s.where("_ok")
+    kept = valid.groupBy("batch_id", *e.key).agg(
+        F.min_by("_line", conform.dedup_rank_key(e)).alias("_kept_line")
+    )
+    duplicates = (
+        valid.join(kept, ["batch_id", *e.key], "inner")
+        .where(F.col("_line") != F.col("_kept_line"))
+        .drop("_kept_line")
+        .withColumn("reason", F.lit("duplicate"))
+    )
+    null_keys = s.where(~F.col("_ok")).withColumn("reason", F.lit("null_key"))
+    return null_keys.unionByName(duplicates).select(
+        F.lit(e.session_type).alias("session_type"), "batch_id",
+        F.element_at(F.split("source_file", "/"), -1).alias("file_name"),
+        "season", "round", F.col("constructor_id").alias("constructorId"),
+        F.col("driver_id").alias("driverId"), "points",
+        F.col("finish_position").alias("position"), "status", "reason",
     )
 
 

@@ -54,6 +54,7 @@ class LoadReport:
     failures: list[tuple[str, str, str]] = field(default_factory=list)  # (step, batch, error)
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
     seconds: dict[str, float] = field(default_factory=dict)
+    seasons: dict[str, list[int]] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
@@ -121,6 +122,8 @@ def conform_entity(
         bronze = wh.read("bronze", e.name)
     bronze = bronze.where(F.col("batch_id").isin(batches))
     seasons = _seasons(bronze) if e.partition_by else None
+    if seasons is not None:
+        report.seasons[e.name] = seasons
     silver_cols = conform.to_silver_columns(bronze, e)
     if count_rows:
         obs = Observation(f"conform_{e.name}_{wh.run_id}")
@@ -224,7 +227,12 @@ def build_gold(
                 res = stamped("results", batches)
                 spr = stamped("sprints", batches)
                 source = model.fact_session_results(res, spr)
-                seasons = _seasons(source)
+                # The fact's rows come from these batches' silver rows, whose
+                # seasons the silver step already listed.
+                seasons = sorted(set(report.seasons.get("results", [])) | set(report.seasons.get("sprints", [])))
+                res = res.where(F.col("season").isin(seasons))
+                spr = spr.where(F.col("season").isin(seasons))
+                source = model.fact_session_results(res, spr)
                 _gold_upsert(wh, table, source, model.FACT_KEY, now, seasons)
         except Exception as exc:
             for b in batches:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.plans.warehouse import Warehouse
+from pitwall.sources.entities import ENTITIES
 
 GOLD_TABLES = ("dim_races", "dim_constructors", "dim_drivers", "fact_session_results",
                "ref_nationality_region")
@@ -47,6 +48,43 @@ def register_gold(wh: Warehouse, namespace: str) -> None:
         spark.sql(f"REFRESH TABLE {namespace}.{t}")
 
 
+LAYERS = ("bronze", "silver", "gold", "control")
+
+
+def create_layers(wh: Warehouse, namespace: str) -> list[str]:
+    """Create one catalog schema per layer at the warehouse's layer folders.
+
+    Schemas are ``<namespace>_<layer>``; every stored table of the layer is
+    registered as an external Parquet table.  Idempotent.  Returns the
+    registered table names.
+    """
+    spark = wh.spark
+    names = []
+    for layer in LAYERS:
+        schema = f"{namespace}_{layer}"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{wh.root}/{layer}'")
+        tables = (
+            [("bronze", n) for n in ENTITIES] if layer == "bronze" else
+            [("silver", n) for n in ENTITIES] if layer == "silver" else
+            [("gold", n) for n in GOLD_TABLES] if layer == "gold" else [("control", "batch_control")]
+        )
+        for lyr, name in tables:
+            if not wh.exists(lyr, name):
+                continue
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wh.schema(lyr, name).fields)
+            part = wh.partition_column(lyr, name)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({cols}) USING parquet "
+                + (f"PARTITIONED BY ({part}) " if part else "")
+                + f"LOCATION '{wh.path(lyr, name)}'"
+            )
+            if part:
+                spark.sql(f"ALTER TABLE {schema}.{name} RECOVER PARTITIONS")
+            spark.sql(f"REFRESH TABLE {schema}.{name}")
+            names.append(f"{schema}.{name}")
+    return names
+
+
 def publish_standings_views(wh: Warehouse, namespace: str) -> DataFrame:
     """Create or replace vw_driver_standings and vw_constructor_standings over one namespace.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.lookup import nationality_region
@@ -35,11 +35,34 @@ class WarehouseState:
     def fact(self) -> DataFrame:
         return self.gold["fact_session_results"]
 
+    def scoring_fact(self) -> DataFrame:
+        """The fact's key, points and flags only, as the rankings need them.
+
+        Rows of a key that tie on (points, finish_position) give the same
+        points and flags whichever of them the full tie-break keeps, so this
+        fact orders only by batch and those two columns and shuffles a
+        narrow row instead of the whole session line.
+        """
+        if self.bronze is None:
+            return self.fact
+        frames = []
+        for name in ("results", "sprints"):
+            e = ENTITIES[name]
+            s = conform.require_keys(conform.to_silver_columns(self.bronze[name], e), e).select(
+                *e.key, "batch_id", "points", "finish_position")
+            w = Window.partitionBy(*e.key).orderBy(
+                F.col("batch_id").desc(), F.col("points").desc_nulls_last(),
+                F.col("finish_position").asc_nulls_last())
+            latest = s.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+            frames.append(latest.select(*e.key, "points", "finish_position",
+                                        F.lit(e.session_type).alias("session_type")))
+        return model.session_flags(frames[0].unionByName(frames[1]))
+
     def driver_standings(self) -> DataFrame:
-        return analytics.driver_standings(self.fact, self.gold["dim_drivers"])
+        return analytics.driver_standings(self.scoring_fact(), self.gold["dim_drivers"])
 
     def constructor_standings(self) -> DataFrame:
-        return analytics.constructor_standings(self.fact, self.gold["dim_constructors"])
+        return analytics.constructor_standings(self.scoring_fact(), self.gold["dim_constructors"])
 
 
 def rebuild(

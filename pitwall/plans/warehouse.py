@@ -164,7 +164,11 @@ class Warehouse:
     def replace_partitions(self, layer: str, name: str, df: DataFrame) -> None:
         """Replace the partitions present in ``df`` and keep all others."""
         part = self.partition_column(layer, name)
-        if part is None or not self.exists(layer, name):
+        if not self.exists(layer, name):
+            # Nothing to read back from: write the new table directly.
+            self.overwrite(layer, name, df, staged=False)
+            return
+        if part is None:
             self.overwrite(layer, name, df)
             return
         staged = self.stage(df.select(*self.columns(layer, name)), f"{layer}_{name}", part)
