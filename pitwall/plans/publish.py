@@ -38,14 +38,28 @@ FROM totals t JOIN {ns}.dim_constructors c ON t.constructor_id = c.constructor_i
 """
 
 
+def register_table(wh: Warehouse, schema: str, layer: str, name: str) -> str:
+    """Register one stored table as an external Parquet table, partitions included."""
+    spark = wh.spark
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wh.schema(layer, name).fields)
+    part = wh.partition_column(layer, name)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({cols}) USING parquet "
+        + (f"PARTITIONED BY ({part}) " if part else "")
+        + f"LOCATION '{wh.path(layer, name)}'"
+    )
+    if part:
+        spark.sql(f"ALTER TABLE {schema}.{name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {schema}.{name}")
+    return f"{schema}.{name}"
+
+
 def register_gold(wh: Warehouse, namespace: str) -> None:
     """Register the gold tables in one catalog schema, as external Parquet tables."""
-    spark = wh.spark
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+    wh.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
     for t in GOLD_TABLES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{t} USING parquet "
-                  f"LOCATION '{wh.path('gold', t)}'")
-        spark.sql(f"REFRESH TABLE {namespace}.{t}")
+        if wh.exists("gold", t):
+            register_table(wh, namespace, "gold", t)
 
 
 LAYERS = ("bronze", "silver", "gold", "control")
@@ -69,19 +83,8 @@ def create_layers(wh: Warehouse, namespace: str) -> list[str]:
             [("gold", n) for n in GOLD_TABLES] if layer == "gold" else [("control", "batch_control")]
         )
         for lyr, name in tables:
-            if not wh.exists(lyr, name):
-                continue
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wh.schema(lyr, name).fields)
-            part = wh.partition_column(lyr, name)
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({cols}) USING parquet "
-                + (f"PARTITIONED BY ({part}) " if part else "")
-                + f"LOCATION '{wh.path(lyr, name)}'"
-            )
-            if part:
-                spark.sql(f"ALTER TABLE {schema}.{name} RECOVER PARTITIONS")
-            spark.sql(f"REFRESH TABLE {schema}.{name}")
-            names.append(f"{schema}.{name}")
+            if wh.exists(lyr, name):
+                names.append(register_table(wh, schema, lyr, name))
     return names
 
 
