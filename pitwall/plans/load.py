@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.lookup import nationality_region
 from pitwall.operators import conform, merge, model
-from pitwall.plans.rebuild import rebuild
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.entities import ENTITIES, Entity
 from pitwall.sources.files import read_landing_batch
@@ -302,20 +301,43 @@ def incremental_refresh(wh: Warehouse, landing_root: str, batch_id: str) -> Load
     return load_batches(wh, landing_root, [batch_id])
 
 
-def full_refresh(wh: Warehouse) -> None:
+def full_refresh(wh: Warehouse, parallelism: int = 6) -> None:
     """Rebuild every silver and gold table from all bronze batches in one pass.
 
-    Per key the greatest batch wins; races join their current circuits.  The
-    ledger is not touched.
+    Per key the greatest batch wins; races join their current circuits.
+    Silver tables are written first, straight from bronze (they do not read
+    themselves, so no staging copy is needed), and gold is built from the
+    written silver.  The ledger is not touched.
     """
     spark = wh.spark
-    bronze = {name: wh.read("bronze", name) for name in ENTITIES if wh.exists("bronze", name)}
     now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    state = rebuild(spark, bronze, races_scope="current", now=now)
-    for name, df in state.silver.items():
-        wh.overwrite("silver", name, df)
-    for name, df in state.gold.items():
-        wh.overwrite("gold", name, df)
+    names = [n for n in ENTITIES if wh.exists("bronze", n)]
+
+    def write_silver(name: str) -> None:
+        e = ENTITIES[name]
+        silver = conform.with_audit(conform.latest_per_key(wh.read("bronze", name), e), now)
+        wh.overwrite("silver", name, silver, staged=False)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(write_silver, names))
+
+    lookup = nationality_region(spark)
+    silver = {n: wh.read("silver", n) for n in names}
+    gold: dict[str, DataFrame] = {"ref_nationality_region": lookup}
+    if {"races", "circuits"} <= set(silver):
+        gold["dim_races"] = conform.with_audit(
+            model.dim_races_current(silver["races"], silver["circuits"]), now)
+    if "constructors" in silver:
+        gold["dim_constructors"] = conform.with_audit(
+            model.dim_constructors(silver["constructors"], lookup), now)
+    if "drivers" in silver:
+        gold["dim_drivers"] = conform.with_audit(model.dim_drivers(silver["drivers"], lookup), now)
+    if {"results", "sprints"} <= set(silver):
+        gold["fact_session_results"] = conform.with_audit(
+            model.fact_session_results(silver["results"], silver["sprints"]), now)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(gold))) as pool:
+        list(pool.map(lambda kv: wh.overwrite("gold", kv[0], kv[1], staged=False), gold.items()))
 
 
 TABLES = tuple(

@@ -7,10 +7,11 @@ Tables that can grow with the feed are partitioned: bronze by ``batch_id``
 and the fact by ``season`` (part of their key, so an upsert only rewrites
 the seasons a batch touches).
 
-Without a transactional table format, writes go through a staging copy in
-the warehouse's own ``_staging`` folder, on the same shared storage, and then
-replace the target's partitions.  The staging copies are made by the run
-that removes them.
+Without a transactional table format, partitioned tables are upserted with
+a dynamic partition overwrite (Spark stages the new partitions and renames
+them into place on commit); unpartitioned tables are replaced through a
+staging copy in the warehouse's own ``_staging`` folder, on the same shared
+storage.  The staging copies are made by the run that removes them.
 """
 
 from __future__ import annotations
@@ -162,7 +163,14 @@ class Warehouse:
         (w.partitionBy(part) if part else w).parquet(self.path(layer, name))
 
     def replace_partitions(self, layer: str, name: str, df: DataFrame) -> None:
-        """Replace the partitions present in ``df`` and keep all others."""
+        """Replace the partitions present in ``df`` and keep all others.
+
+        On a partitioned table this is one dynamic partition overwrite: Spark
+        writes the new partitions to its own staging folder and renames them
+        over the old ones when the job commits, so ``df`` may read the
+        partitions it replaces.  Unpartitioned tables are replaced whole
+        through a staging copy.
+        """
         part = self.partition_column(layer, name)
         if not self.exists(layer, name):
             # Nothing to read back from: write the new table directly.
@@ -171,8 +179,7 @@ class Warehouse:
         if part is None:
             self.overwrite(layer, name, df)
             return
-        staged = self.stage(df.select(*self.columns(layer, name)), f"{layer}_{name}", part)
-        (self._layout(staged, part).write.mode("overwrite")
+        (self._layout(df.select(*self.columns(layer, name)), part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(layer, name)))
 
