@@ -56,3 +56,38 @@ def upsert(
                .alias("created_timestamp"))
     out.append(F.when(take, now).otherwise(F.col("t_updated_timestamp")).alias("updated_timestamp"))
     return j.select(*out)
+
+
+def upsert_small_source(
+    target: DataFrame,
+    source: DataFrame,
+    key: tuple[str, ...] | list[str],
+    guarded: bool,
+    now: Column,
+) -> DataFrame:
+    """The same result as ``upsert`` for a source small enough to broadcast.
+
+    The target is only scanned: a left join against the broadcast source
+    decides each target row, a semi join on the target's key columns finds
+    the source keys already present, and the remaining source rows are the
+    inserts.  No target row is shuffled.  Call it only after checking the
+    source's size.
+    """
+    value_cols = [c for c in source.columns if c not in AUDIT]
+    s = source.select(*[F.col(c).alias(f"s_{c}") for c in value_cols], F.lit(True).alias("_s"))
+    cond = None
+    for k in key:
+        c = target[k] == s[f"s_{k}"]
+        cond = c if cond is None else cond & c
+    j = target.join(F.broadcast(s), cond, "left")
+    guard = (F.col("s_batch_id") >= F.col("batch_id")) if guarded else F.lit(True)
+    take = F.col("_s").isNotNull() & F.coalesce(guard, F.lit(False))
+    kept = j.select(
+        *[F.when(take, F.col(f"s_{c}")).otherwise(F.col(c)).alias(c) for c in value_cols],
+        F.col("created_timestamp"),
+        F.when(take, now).otherwise(F.col("updated_timestamp")).alias("updated_timestamp"),
+    )
+    present = target.select(*key).join(F.broadcast(source.select(*key)), list(key), "left_semi")
+    inserted = source.join(F.broadcast(present), list(key), "left_anti").select(*value_cols)
+    inserted = inserted.withColumns({"created_timestamp": now, "updated_timestamp": now})
+    return kept.unionByName(inserted)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -36,6 +37,10 @@ from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.entities import ENTITIES, Entity
 from pitwall.sources.files import read_landing_batch
 
+# Batches with at most this many rows are merged by broadcasting them, so the
+# stored table is scanned but not shuffled; larger ones use a shuffle join.
+BROADCAST_MERGE_ROWS = 2_000_000
+
 GOLD_DEPENDS = {
     "dim_races": ("races", "circuits"),
     "dim_constructors": ("constructors",),
@@ -70,7 +75,7 @@ def _ingest_one(wh: Warehouse, landing_root: str, e: Entity, batch_id: str, t: d
 
 def ingest(
     wh: Warehouse, landing_root: str, batch_ids: list[str], report: LoadReport,
-    entities: tuple[str, ...] = tuple(ENTITIES), parallelism: int = 6,
+    entities: tuple[str, ...] = tuple(ENTITIES), parallelism: int = 8,
 ) -> None:
     """Bronze stage: replace each (entity, batch) partition from its landing files."""
     times = {b: dt.datetime.now(dt.timezone.utc) for b in batch_ids}
@@ -125,7 +130,7 @@ def conform_entity(
         report.seasons[e.name] = seasons
     silver_cols = conform.to_silver_columns(bronze, e)
     if count_rows:
-        obs = Observation(f"conform_{e.name}_{wh.run_id}")
+        obs = Observation(f"conform_{e.name}_{uuid.uuid4().hex}")
         silver_cols = silver_cols.observe(
             obs,
             F.count(F.lit(1)).alias("input_rows"),
@@ -137,7 +142,7 @@ def conform_entity(
         valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), e
     ).select(*e.output_columns)
     if count_rows:
-        obs_kept = Observation(f"kept_{e.name}_{wh.run_id}")
+        obs_kept = Observation(f"kept_{e.name}_{uuid.uuid4().hex}")
         kept = kept.observe(obs_kept, F.count(F.lit(1)).alias("kept_rows"))
     prior = wh.read_or_none("silver", e.name)
     if prior is not None:
@@ -152,8 +157,9 @@ def conform_entity(
         changes = kept
     lw = Window.partitionBy(*e.key).orderBy(F.col("batch_id").desc())
     source = changes.withColumn("_rn", F.row_number().over(lw)).where("_rn = 1").drop("_rn")
-    merged = merge.upsert(prior, source, e.key, guarded=True, now=now)
-    wh.replace_partitions("silver", e.name, merged)
+    observed = (lambda: int(obs_kept.get.get("kept_rows", 0))) if count_rows else None
+    merge_into(wh, "silver", e.name, prior, source, e.key, guarded=True, now=now,
+               source_rows=observed)
     if not count_rows:
         return changes if keep_changes else None
     metrics = {**obs.get, **obs_kept.get}
@@ -167,13 +173,37 @@ def conform_entity(
     return changes if keep_changes else None
 
 
+def merge_into(
+    wh: Warehouse, layer: str, name: str, prior: DataFrame | None, source: DataFrame,
+    key: tuple[str, ...], guarded: bool, now: Column, source_rows=None,
+) -> None:
+    """Upsert ``source`` into a stored table whose relevant rows are ``prior``.
+
+    A first load writes the source directly.  Otherwise the source is
+    staged and its rows counted (``source_rows``, when given, reads a count
+    the staging write already observed): up to ``BROADCAST_MERGE_ROWS``
+    it is broadcast and the stored rows are only scanned and rewritten in
+    place of their partitions; beyond that a shuffle full outer join merges
+    them.
+    """
+    if prior is None:
+        wh.replace_partitions(layer, name, merge.upsert(None, source, key, guarded, now))
+        return
+    src = wh.stage(source, f"source_{layer}_{name}")
+    rows = source_rows() if source_rows is not None else src.count()
+    if rows <= BROADCAST_MERGE_ROWS:
+        merged = merge.upsert_small_source(prior, src, key, guarded, now)
+        wh.replace_partitions(layer, name, merged, rebalance=False)
+    else:
+        wh.replace_partitions(layer, name, merge.upsert(prior, src, key, guarded, now))
+
+
 def _gold_upsert(wh: Warehouse, name: str, source: DataFrame, key: tuple[str, ...],
                  now: Column, seasons: list[int] | None = None) -> None:
     prior = wh.read_or_none("gold", name)
     if prior is not None and seasons is not None:
         prior = prior.where(F.col("season").isin(seasons))
-    merged = merge.upsert(prior, source, key, guarded=False, now=now)
-    wh.replace_partitions("gold", name, merged)
+    merge_into(wh, "gold", name, prior, source, key, guarded=False, now=now)
 
 
 def build_gold(
@@ -243,7 +273,7 @@ def build_gold(
 
 
 def load_batches(
-    wh: Warehouse, landing_root: str, batch_ids: list[str], parallelism: int = 6,
+    wh: Warehouse, landing_root: str, batch_ids: list[str], parallelism: int = 8,
     entities: tuple[str, ...] = tuple(ENTITIES), races_scope: str = "batch",
 ) -> LoadReport:
     """Load the given batches through bronze, silver and gold (see the module doc).
