@@ -147,6 +147,8 @@ def conform_entity(
     prior = wh.read_or_none("silver", e.name)
     if prior is not None:
         prior = _restrict(prior, e, seasons)
+    if prior is not None and keep_changes:
+        # Only the race pairing needs to know which kept rows the guard accepts.
         stamps = prior.select(*e.key, F.col("batch_id").alias("_prior"))
         kept = kept.join(stamps, list(e.key), "left").where(
             F.col("_prior").isNull() | (F.col("batch_id") >= F.col("_prior"))
