@@ -179,7 +179,9 @@ def with_language(documents: DataFrame, model: ByteGru | None) -> DataFrame:
             found.loc[known, "score"] = np.minimum(chance.max(axis=1), 1.0)
         return found
 
-    labelled = documents.withColumn("lang_pred", F.pandas_udf(label, "lang_pred string, score double")("text"))
+    # Marked as nondeterministic, the network is not run again for a filter on its result.
+    network = F.pandas_udf(label, "lang_pred string, score double").asNondeterministic()
+    labelled = documents.withColumn("lang_pred", network("text"))
     return labelled.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")})
 
 

@@ -29,7 +29,7 @@ from pitwall.llm.shared import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Bytes of text that are segmented together.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_500_000
 
 
 class PieceLattice:
