@@ -65,7 +65,7 @@ class LoadReport:
         return not self.failures
 
     def fail(self, step: str, batch: str, err: BaseException | str) -> None:
-        self.failures.append((step, batch, str(err).splitlines()[0][:300] if str(err) else type(err).__name__))
+        self.failures.append((step, batch, str(err) or type(err).__name__))
 
 
 def _ingest_one(wh: Warehouse, landing_root: str, e: Entity, batch_id: str, t: dt.datetime) -> None:
@@ -322,7 +322,6 @@ def load_batches(
     t0 = time.perf_counter()
     build_gold(wh, report, silver_ok, changes, now, races_scope, gold_tables)
     report.seconds["gold"] = time.perf_counter() - t0
-    wh.spark.catalog.clearCache()
     return report
 
 

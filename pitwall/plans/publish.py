@@ -39,12 +39,20 @@ FROM totals t JOIN {ns}.dim_constructors c ON t.constructor_id = c.constructor_i
 
 
 def register_table(wh: Warehouse, schema: str, layer: str, name: str) -> str:
-    """Register one stored table as an external Parquet table, partitions included."""
+    """Register one stored table as an external Parquet table, partitions included.
+
+    An earlier entry of that name gives way, wherever it pointed; its files stay.
+    A managed table is not touched, since dropping it would delete its rows.
+    """
     spark = wh.spark
+    if spark.catalog.tableExists(f"{schema}.{name}"):
+        if spark.catalog.getTable(f"{schema}.{name}").tableType != "EXTERNAL":
+            raise ValueError(f"{schema}.{name} is a managed table")
+        spark.sql(f"DROP TABLE {schema}.{name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wh.schema(layer, name).fields)
     part = wh.partition_column(layer, name)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({cols}) USING parquet "
+        f"CREATE TABLE {schema}.{name} ({cols}) USING parquet "
         + (f"PARTITIONED BY ({part}) " if part else "")
         + f"LOCATION '{wh.path(layer, name)}'"
     )

@@ -129,9 +129,13 @@ class Warehouse:
 
     # Writes -----------------------------------------------------------------
     def replace_batch(self, name: str, df: DataFrame, batch_id: str) -> None:
-        """Replace exactly one bronze batch partition (cleared when ``df`` is empty)."""
-        target = f"{self.path('bronze', name)}/batch_id={batch_id}"
-        df.drop("batch_id").write.mode("overwrite").parquet(target)
+        """Replace exactly one bronze batch partition (cleared when ``df`` is empty).
+
+        The rows are parsed into a staging copy first: a batch that cannot be
+        read leaves the stored one as it is.
+        """
+        rows = self.stage(df.drop("batch_id"), f"bronze_{name}_{batch_id}")
+        rows.write.mode("overwrite").parquet(f"{self.path('bronze', name)}/batch_id={batch_id}")
 
     def _layout(self, df: DataFrame, part: str | None) -> DataFrame:
         """Rows grouped so each partition value is written by few tasks.

@@ -11,6 +11,7 @@ are picked by name pattern inside the batch folder, and the lineage columns
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,8 @@ def landing_listing(spark: SparkSession, landing_root: str) -> DataFrame:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
         .select("path", "length", "modificationTime")
     )
-    rel = F.regexp_extract(F.col("path"), rf"/{name}/(.*)$", 1)
+    below = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", root).lstrip("/")
+    rel = F.regexp_extract(F.col("path"), rf"\Q/{below}/\E(.*)$", 1)
     return files.select(
         F.concat(F.lit(f"{name}/"), rel).alias("path"),
         F.col("length").cast("bigint").alias("size_bytes"),
