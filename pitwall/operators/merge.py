@@ -1,9 +1,5 @@
 """Keyed upserts without a transactional table format.
 
-The target and the source are joined with a full outer join on the key,
-each side marked with a literal presence column (a NULL key column cannot
-tell which side a row came from):
-
 =================  ==========================================================
 Case               Output row
 =================  ==========================================================
@@ -17,10 +13,16 @@ With ``guarded=True`` the guard is ``source.batch_id >= target.batch_id``
 compared as text, so a replay of the same batch is accepted again and an
 older batch never overwrites a newer one.  The source must hold one row per
 key, or the join would multiply target rows.
+
+No join carries a hint: Spark compares the source's bytes with its broadcast
+threshold, so a small batch leaves the target unshuffled and a large one is
+merged by a shuffle, with the same rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,60 +36,24 @@ def upsert(
     guarded: bool,
     now: Column,
 ) -> DataFrame:
-    """The target after merging ``source`` (same value columns, audit excluded)."""
-    value_cols = [c for c in source.columns if c not in AUDIT]
-    if target is None:
-        return source.select(*value_cols).withColumns(
-            {"created_timestamp": now, "updated_timestamp": now}
-        )
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in value_cols + list(AUDIT)],
-                      F.lit(True).alias("_t"))
-    s = source.select(*[F.col(c).alias(f"s_{c}") for c in value_cols], F.lit(True).alias("_s"))
-    cond = None
-    for k in key:
-        c = t[f"t_{k}"] == s[f"s_{k}"]
-        cond = c if cond is None else cond & c
-    j = t.join(s, cond, "full_outer")
-    matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
-    guard = (F.col("s_batch_id") >= F.col("t_batch_id")) if guarded else F.lit(True)
-    take = F.col("_t").isNull() | (matched & F.coalesce(guard, F.lit(False)))
-    out = [F.when(take, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in value_cols]
-    out.append(F.when(F.col("_t").isNull(), now).otherwise(F.col("t_created_timestamp"))
-               .alias("created_timestamp"))
-    out.append(F.when(take, now).otherwise(F.col("t_updated_timestamp")).alias("updated_timestamp"))
-    return j.select(*out)
-
-
-def upsert_small_source(
-    target: DataFrame,
-    source: DataFrame,
-    key: tuple[str, ...] | list[str],
-    guarded: bool,
-    now: Column,
-) -> DataFrame:
-    """The same result as ``upsert`` for a source small enough to broadcast.
+    """The target after merging ``source`` (same value columns, audit excluded).
 
-    The target is only scanned: a left join against the broadcast source
-    decides each target row, a semi join on the target's key columns finds
-    the source keys already present, and the remaining source rows are the
-    inserts.  No target row is shuffled.  Call it only after checking the
-    source's size.
+    A left join decides each target row; the source rows whose key the target
+    lacks are the inserts.  Both read the source, so it should be stored.
     """
     value_cols = [c for c in source.columns if c not in AUDIT]
+    stamped = {"created_timestamp": now, "updated_timestamp": now}
+    if target is None:
+        return source.select(*value_cols).withColumns(stamped)
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in value_cols], F.lit(True).alias("_s"))
-    cond = None
-    for k in key:
-        c = target[k] == s[f"s_{k}"]
-        cond = c if cond is None else cond & c
-    j = target.join(F.broadcast(s), cond, "left")
+    same_key = reduce(lambda a, b: a & b, [target[k] == s[f"s_{k}"] for k in key])
     guard = (F.col("s_batch_id") >= F.col("batch_id")) if guarded else F.lit(True)
     take = F.col("_s").isNotNull() & F.coalesce(guard, F.lit(False))
-    kept = j.select(
+    kept = target.join(s, same_key, "left").select(
         *[F.when(take, F.col(f"s_{c}")).otherwise(F.col(c)).alias(c) for c in value_cols],
         F.col("created_timestamp"),
         F.when(take, now).otherwise(F.col("updated_timestamp")).alias("updated_timestamp"),
     )
-    present = target.select(*key).join(F.broadcast(source.select(*key)), list(key), "left_semi")
-    inserted = source.join(F.broadcast(present), list(key), "left_anti").select(*value_cols)
-    inserted = inserted.withColumns({"created_timestamp": now, "updated_timestamp": now})
+    present = target.select(*key).join(source.select(*key), list(key), "left_semi")
+    inserted = source.join(present, list(key), "left_anti").select(*value_cols).withColumns(stamped)
     return kept.unionByName(inserted)

@@ -37,10 +37,6 @@ from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.entities import ENTITIES, Entity
 from pitwall.sources.files import read_landing_batch
 
-# Batches with at most this many rows are merged by broadcasting them, so the
-# stored table is scanned but not shuffled; larger ones use a shuffle join.
-BROADCAST_MERGE_ROWS = 2_000_000
-
 GOLD_DEPENDS = {
     "dim_races": ("races", "circuits"),
     "dim_constructors": ("constructors",),
@@ -159,9 +155,7 @@ def conform_entity(
         changes = kept
     lw = Window.partitionBy(*e.key).orderBy(F.col("batch_id").desc())
     source = changes.withColumn("_rn", F.row_number().over(lw)).where("_rn = 1").drop("_rn")
-    observed = (lambda: int(obs_kept.get.get("kept_rows", 0))) if count_rows else None
-    merge_into(wh, "silver", e.name, prior, source, e.key, guarded=True, now=now,
-               source_rows=observed)
+    merge_into(wh, "silver", e.name, prior, source, e.key, guarded=True, now=now)
     if not count_rows:
         return changes if keep_changes else None
     metrics = {**obs.get, **obs_kept.get}
@@ -177,27 +171,16 @@ def conform_entity(
 
 def merge_into(
     wh: Warehouse, layer: str, name: str, prior: DataFrame | None, source: DataFrame,
-    key: tuple[str, ...], guarded: bool, now: Column, source_rows=None,
+    key: tuple[str, ...], guarded: bool, now: Column,
 ) -> None:
     """Upsert ``source`` into a stored table whose relevant rows are ``prior``.
 
-    A first load writes the source directly.  Otherwise the source is
-    staged and its rows counted (``source_rows``, when given, reads a count
-    the staging write already observed): up to ``BROADCAST_MERGE_ROWS``
-    it is broadcast and the stored rows are only scanned and rewritten in
-    place of their partitions; beyond that a shuffle full outer join merges
-    them.
+    A first load writes the source directly.  Otherwise the source is stored
+    first: it is computed once, and Spark chooses the joins by its size in bytes.
     """
-    if prior is None:
-        wh.replace_partitions(layer, name, merge.upsert(None, source, key, guarded, now))
-        return
-    src = wh.stage(source, f"source_{layer}_{name}")
-    rows = source_rows() if source_rows is not None else src.count()
-    if rows <= BROADCAST_MERGE_ROWS:
-        merged = merge.upsert_small_source(prior, src, key, guarded, now)
-        wh.replace_partitions(layer, name, merged, rebalance=False)
-    else:
-        wh.replace_partitions(layer, name, merge.upsert(prior, src, key, guarded, now))
+    if prior is not None:
+        source = wh.stage(source, f"source_{layer}_{name}")
+    wh.replace_partitions(layer, name, merge.upsert(prior, source, key, guarded, now))
 
 
 def _gold_upsert(wh: Warehouse, name: str, source: DataFrame, key: tuple[str, ...],
@@ -288,6 +271,18 @@ def load_batches(
         if b is None or str(b).strip() == "":
             raise ValueError("batch_id must be a non-empty string")
     report = LoadReport(batches=batches)
+    try:
+        _load(wh, landing_root, report, parallelism, entities, races_scope)
+    finally:
+        wh.drop_staging()
+    return report
+
+
+def _load(
+    wh: Warehouse, landing_root: str, report: LoadReport, parallelism: int,
+    entities: tuple[str, ...], races_scope: str,
+) -> None:
+    batches = report.batches
     t0 = time.perf_counter()
     ingest(wh, landing_root, batches, report, entities=entities, parallelism=parallelism)
     report.seconds["bronze"] = time.perf_counter() - t0
@@ -322,7 +317,6 @@ def load_batches(
     t0 = time.perf_counter()
     build_gold(wh, report, silver_ok, changes, now, races_scope, gold_tables)
     report.seconds["gold"] = time.perf_counter() - t0
-    return report
 
 
 def incremental_refresh(wh: Warehouse, landing_root: str, batch_id: str) -> LoadReport:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.plans.orchestrate import create_ledger
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.entities import ENTITIES
 
@@ -17,24 +18,24 @@ DRIVER_STANDINGS_VIEW = """
 WITH totals AS (
   SELECT season, driver_id, count(*) AS race_starts, sum(points) AS total_points,
     count_if(is_win) AS number_of_wins, count_if(is_podium) AS number_of_podiums
-  FROM {ns}.fact_session_results GROUP BY season, driver_id)
+  FROM {fact_session_results} GROUP BY season, driver_id)
 SELECT t.season, t.driver_id, d.driver_name, d.nationality, t.race_starts, t.total_points,
   t.number_of_wins, t.number_of_podiums,
   rank() OVER (PARTITION BY t.season ORDER BY t.total_points DESC NULLS LAST,
     t.number_of_wins DESC) AS standing
-FROM totals t JOIN {ns}.dim_drivers d ON t.driver_id = d.driver_id
+FROM totals t JOIN {dim_drivers} d ON t.driver_id = d.driver_id
 """
 
 CONSTRUCTOR_STANDINGS_VIEW = """
 WITH totals AS (
   SELECT season, constructor_id, count(*) AS race_starts, sum(points) AS total_points,
     count_if(is_win) AS number_of_wins, count_if(is_podium) AS number_of_podiums
-  FROM {ns}.fact_session_results GROUP BY season, constructor_id)
+  FROM {fact_session_results} GROUP BY season, constructor_id)
 SELECT t.season, t.constructor_id, c.constructor_name, c.nationality, t.race_starts,
   t.total_points, t.number_of_wins, t.number_of_podiums,
   rank() OVER (PARTITION BY t.season ORDER BY t.total_points DESC NULLS LAST,
     t.number_of_wins DESC) AS standing
-FROM totals t JOIN {ns}.dim_constructors c ON t.constructor_id = c.constructor_id
+FROM totals t JOIN {dim_constructors} c ON t.constructor_id = c.constructor_id
 """
 
 
@@ -77,10 +78,11 @@ def create_layers(wh: Warehouse, namespace: str) -> list[str]:
     """Create one catalog schema per layer at the warehouse's layer folders.
 
     Schemas are ``<namespace>_<layer>``; every stored table of the layer is
-    registered as an external Parquet table.  Idempotent.  Returns the
+    registered as an external Parquet table, an empty ledger included if there was none.  Idempotent.  Returns the
     registered table names.
     """
     spark = wh.spark
+    create_ledger(wh)
     names = []
     for layer in LAYERS:
         schema = f"{namespace}_{layer}"
@@ -97,8 +99,9 @@ def create_layers(wh: Warehouse, namespace: str) -> list[str]:
 
 
 def publish_standings_views(wh: Warehouse, namespace: str) -> DataFrame:
-    """Create or replace vw_driver_standings and vw_constructor_standings over one namespace.
+    """Create or replace vw_driver_standings and vw_constructor_standings in one namespace.
 
+    The views read the stored folders, so they show every later load at once.
     Returns each view's name with the number of rows it returns.
     """
     spark = wh.spark
@@ -107,8 +110,9 @@ def publish_standings_views(wh: Warehouse, namespace: str) -> DataFrame:
         "vw_driver_standings": DRIVER_STANDINGS_VIEW,
         "vw_constructor_standings": CONSTRUCTOR_STANDINGS_VIEW,
     }
+    folders = {t: f"parquet.`{wh.path('gold', t)}`" for t in GOLD_TABLES}
     for name, sql in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql.format(ns=namespace)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql.format(**folders)}")
     counts = [
         spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .select(F.lit(name).alias("view_name"), "row_count")

@@ -166,7 +166,7 @@ class Warehouse:
         w = self._layout(out, part).write.mode("overwrite")
         (w.partitionBy(part) if part else w).parquet(self.path(layer, name))
 
-    def replace_partitions(self, layer: str, name: str, df: DataFrame, rebalance: bool = True) -> None:
+    def replace_partitions(self, layer: str, name: str, df: DataFrame) -> None:
         """Replace the partitions present in ``df`` and keep all others.
 
         On a partitioned table this is one dynamic partition overwrite: Spark
@@ -183,9 +183,7 @@ class Warehouse:
         if part is None:
             self.overwrite(layer, name, df)
             return
-        out = df.select(*self.columns(layer, name))
-        if rebalance:
-            out = self._layout(out, part)
+        out = self._layout(df.select(*self.columns(layer, name)), part)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(layer, name)))
 

@@ -22,9 +22,11 @@ def bronze_stream(spark: SparkSession, bronze_path: str, entity: str = "results"
     )
 
 
-def merge_micro_batch(target: Warehouse, entity: str):
+def merge_micro_batch(target: Warehouse, entity: str, bronze_path: str):
     """A ``foreachBatch`` function: clean and guard-merge each batch of the micro-batch.
 
+    A batch's files can arrive in several micro-batches.  Each time the whole batch
+    is read anew, so its duplicates are resolved among all its lines.
     The batch ids of a micro-batch are few (one per landed folder), so
     collecting them is bounded; each batch is merged in ascending order.
     """
@@ -34,10 +36,11 @@ def merge_micro_batch(target: Warehouse, entity: str):
         batches = sorted(r[0] for r in df.select("batch_id").distinct().collect())
         if not batches:
             return
+        bronze = df.sparkSession.read.schema(bronze_schema(e)).parquet(bronze_path)
         now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         for b in batches:
             report = LoadReport(batches=[b])
-            conform_entity(target, e, [b], now, report, keep_changes=False, bronze=df,
+            conform_entity(target, e, [b], now, report, keep_changes=False, bronze=bronze,
                            count_rows=False)
         target.drop_staging()
 
@@ -50,7 +53,7 @@ def start(
 ) -> StreamingQuery:
     writer = (
         bronze_stream(spark, bronze_path, entity).writeStream
-        .foreachBatch(merge_micro_batch(target, entity))
+        .foreachBatch(merge_micro_batch(target, entity, bronze_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")

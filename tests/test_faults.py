@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pitwall.plans import load
-from pitwall.plans.publish import register_gold
+from pitwall.plans.publish import create_layers, publish_standings_views, register_gold
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.files import landing_listing
 from tests import golden as g
@@ -43,3 +43,27 @@ def test_listing_under_a_root_whose_name_occurs_twice(spark, scratch):
     with open(f"{root}/2024-01-01/results_1.json", "w") as f:
         f.write("{}")
     assert [r.path for r in landing_listing(spark, root).collect()] == ["files/2024-01-01/results_1.json"]
+
+
+def test_views_show_a_later_load(spark, scratch):
+    root = g.write_golden_landing(scratch)
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    load.load_batches(wh, root, [g.B1])
+    publish_standings_views(wh, "later_load")
+    for batches, expected in (([], g.DRIVERS_AFTER_B1), ([g.B2], g.DRIVERS_AFTER_B2)):
+        if batches:
+            assert load.load_batches(wh, root, batches).ok
+        assert g.standings_map(spark.table("later_load.vw_driver_standings"), "driver_id") == expected
+
+
+def test_setup_creates_an_empty_ledger(spark, scratch):
+    assert create_layers(Warehouse(spark, f"{scratch}/warehouse"), "new_layers") == ["new_layers_control.batch_control"]
+    assert spark.table("new_layers_control.batch_control").count() == 0
+
+
+def test_a_load_leaves_no_staging_copies(spark, scratch):
+    root = g.write_golden_landing(scratch)
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    for batch in (g.B1, g.B2):
+        load.load_batches(wh, root, [batch])
+    assert [files for _, _, files in os.walk(f"{scratch}/warehouse/_staging") if files] == []

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from pitwall.operators import analytics
 from pitwall.plans import load
 from pitwall.plans.warehouse import Warehouse
@@ -78,3 +80,37 @@ def test_silver_and_standings_streams_match_batch_loads(spark, tmp_path):
     fact = wh.read("gold", "fact_session_results")
     assert g.standings_map(analytics.driver_standings(fact, wh.read("gold", "dim_drivers")),
                            "driver_id") == g.DRIVERS_AFTER_B2
+
+
+def test_a_batch_split_over_two_micro_batches_keeps_the_right_line(spark, tmp_path):
+    landing = g.write_golden_landing(str(tmp_path / "src"))
+    line = read_landing_batch(spark, landing, "results", g.B1).where("season = 2025").limit(1)
+    bronze, ckpt = str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    target = Warehouse(spark, str(tmp_path / "target"))
+    for points in (25.0, 2.0):
+        line.withColumn("points", F.lit(points)).write.mode("append").partitionBy("batch_id").parquet(bronze)
+        _run(silver_stream.start(spark, bronze, target, ckpt))
+    assert [r["points"] for r in target.read("silver", "results").collect()] == [25.0]
+
+
+def test_a_failed_batch_is_loaded_again_at_the_next_start(spark, tmp_path):
+    src = g.write_golden_landing(str(tmp_path / "src"))
+    arrivals = str(tmp_path / "arrivals" / "files")
+    os.makedirs(arrivals)
+    folder = os.path.join(src, g.B2)
+    name = next(n for n in sorted(os.listdir(folder)) if n.startswith("results"))
+    with open(os.path.join(folder, name)) as f:
+        good = f.read()
+    with open(os.path.join(folder, name), "a") as f:
+        f.write('\n{"season": "a line damaged for this test"\n')
+    wh, ckpt = Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "ckpt")
+    _arrive(src, arrivals, g.B1)
+    _arrive(src, arrivals, g.B2)
+    _run(standings_stream.start(spark, arrivals, wh, ckpt))
+    assert standings_stream.failed_batches(wh) == [g.B2]
+    assert g.standings_map(standings_stream.read_standings(wh), "driver_id") == g.DRIVERS_AFTER_B1
+    with open(os.path.join(arrivals, g.B2, name), "w") as f:
+        f.write(good)
+    _run(standings_stream.start(spark, arrivals, wh, ckpt))
+    assert standings_stream.failed_batches(wh) == []
+    assert g.standings_map(standings_stream.read_standings(wh), "driver_id") == g.DRIVERS_AFTER_B2
