@@ -36,8 +36,7 @@ def cross_batch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_season_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch, kept result rows of seasons older than the batch's newest season."""
-    kept = conform.clean_batches(bronze_tables(spark, tables_dir)["results"], "results")
-    return quality.late_season_rows(kept)
+    return quality.late_season_rows(conform.batch_keys(bronze_tables(spark, tables_dir)["results"], "results"))
 
 
 def batch_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def unmapped_nationalities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_session_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose driver is missing from the driver dimension."""
     wh = warehouse_from_tables(spark, tables_dir)
-    return quality.orphan_session_results(wh.fact, wh.gold["dim_drivers"])
+    return quality.orphan_session_results(wh.scoring_fact(), wh.gold["dim_drivers"])
 
 
 def races_missing_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:

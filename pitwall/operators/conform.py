@@ -94,6 +94,12 @@ def clean_batches(bronze: DataFrame, entity: Entity | str) -> DataFrame:
     return standardise(kept, e).select(*e.output_columns)
 
 
+def batch_keys(bronze: DataFrame, entity: Entity | str) -> DataFrame:
+    """The (batch, key) pairs that cleaning keeps, without choosing the row of each."""
+    e = _entity(entity)
+    return require_keys(to_silver_columns(bronze, e), e).select("batch_id", *e.key).distinct()
+
+
 def latest_per_key(bronze: DataFrame, entity: Entity | str) -> DataFrame:
     """One row per key: the batch's kept row from the greatest batch_id holding it.
 

@@ -58,9 +58,9 @@ def cross_batch_keys(bronze: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def late_season_rows(kept_results: DataFrame) -> DataFrame:
-    """Per batch, kept rows of a season older than the newest season it delivers."""
-    per_season = kept_results.groupBy("batch_id", "season").agg(F.count(F.lit(1)).alias("_n"))
+def late_season_rows(result_keys: DataFrame) -> DataFrame:
+    """Per batch, kept keys of a season older than the newest season it delivers."""
+    per_season = result_keys.groupBy("batch_id", "season").agg(F.count(F.lit(1)).alias("_n"))
     newest = per_season.groupBy("batch_id").agg(F.max("season").alias("_newest"))
     late = per_season.join(newest, "batch_id").where(F.col("season") < F.col("_newest"))
     return late.groupBy("batch_id").agg(
@@ -69,21 +69,24 @@ def late_season_rows(kept_results: DataFrame) -> DataFrame:
     )
 
 
-def change_summary(kept: DataFrame, entity: Entity | str) -> DataFrame:
+def change_summary(keys: DataFrame, entity: Entity | str) -> DataFrame:
     """Per batch: kept keys an ordered load inserts (first batch of the key) or updates."""
     e = ENTITIES[entity] if isinstance(entity, str) else entity
-    first = kept.groupBy(*e.key).agg(F.min("batch_id").alias("_first"))
-    tagged = kept.select(*e.key, "batch_id").join(first, list(e.key))
-    return tagged.groupBy("batch_id").agg(
-        F.count_if(F.col("batch_id") == F.col("_first")).cast("bigint").alias("inserted_keys"),
-        F.count_if(F.col("batch_id") != F.col("_first")).cast("bigint").alias("updated_keys"),
-    ).select(F.lit(e.name).alias("entity"), "batch_id", "inserted_keys", "updated_keys")
+    first = keys.groupBy(*e.key).agg(F.min("batch_id").alias("batch_id"))
+    both = keys.select("batch_id", F.lit(0).alias("_first")).unionByName(
+        first.select("batch_id", F.lit(1).alias("_first"))
+    )
+    return both.groupBy("batch_id").agg(
+        F.sum("_first").cast("bigint").alias("inserted_keys"),
+        F.count_if(F.col("_first") == 0).alias("_keys"),
+    ).select(
+        F.lit(e.name).alias("entity"), "batch_id", "inserted_keys",
+        (F.col("_keys") - F.col("inserted_keys")).alias("updated_keys"),
+    )
 
 
 def batch_change_summary(bronze: dict[str, DataFrame]) -> DataFrame:
-    return _union([
-        change_summary(conform.clean_batches(bronze[n], e), e) for n, e in ENTITIES.items()
-    ])
+    return _union([change_summary(conform.batch_keys(bronze[n], e), e) for n, e in ENTITIES.items()])
 
 
 def rejected_session_lines(bronze: DataFrame, entity: Entity | str) -> DataFrame:
@@ -91,26 +94,25 @@ def rejected_session_lines(bronze: DataFrame, entity: Entity | str) -> DataFrame
 
     A line is ``null_key`` when a key column is NULL, else ``duplicate`` when
     it is not the line the batch keeps for its key (same order as cleaning).
-    The kept line of each (batch, key) is found with ``min_by`` over a line
-    id, a partial aggregation, so a group of repeated copies is collapsed
-    map-side instead of being ranked in one task; the join back is an
-    equi-join on the key that adaptive execution splits when a key is hot.
+    Equal lines are counted first, so a much repeated one travels as a single row.  The
+    kept line is told by its values, and all copies but one of it are duplicates.
     """
     e = ENTITIES[entity] if isinstance(entity, str) else entity
-    s = (
-        conform.to_silver_columns(bronze, e)
-        .withColumn("_ok", conform.key_present(e))
-        .withColumn("_line", F.monotonically_increasing_id())
-    )
-    valid = s.where("_ok")
-    kept = valid.groupBy("batch_id", *e.key).agg(
-        F.min_by("_line", conform.dedup_rank_key(e)).alias("_kept_line")
+    s = conform.to_silver_columns(bronze, e).select(*e.output_columns).withColumn("_ok", conform.key_present(e))
+    lines = (
+        s.where("_ok").groupBy(*e.output_columns).agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_rank", conform.dedup_rank_key(e))
     )
+    kept = lines.groupBy("batch_id", *e.key).agg(F.min("_rank").alias("_kept"))
+    dropped = lines.join(kept, ["batch_id", *e.key]).withColumn(
+        "_copies", F.col("_copies") - (F.col("_rank") == F.col("_kept")).cast("int")
+    ).where("_copies > 0")
+    # One row per copy again, in two steps: no array holds more than the root of the count.
+    width = F.ceil(F.sqrt("_copies"))
     duplicates = (
-        valid.join(kept, ["batch_id", *e.key], "inner")
-        .where(F.col("_line") != F.col("_kept_line"))
-        .drop("_kept_line")
-        .withColumn("reason", F.lit("duplicate"))
+        dropped.withColumn("_start", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"), width)))
+        .withColumn("_copy", F.explode(F.sequence("_start", F.least(F.col("_start") + width - 1, F.col("_copies")))))
+        .select(*s.columns[:-1], F.lit(True).alias("_ok"), F.lit("duplicate").alias("reason"))
     )
     null_keys = s.where(~F.col("_ok")).withColumn("reason", F.lit("null_key"))
     return null_keys.unionByName(duplicates).select(
