@@ -29,19 +29,25 @@ def with_region(df: DataFrame, lookup: DataFrame) -> DataFrame:
     return df.join(F.broadcast(ref), df["nationality"] == ref["_nat"], "left").drop("_nat")
 
 
-def dim_drivers(silver_drivers: DataFrame, lookup: DataFrame) -> DataFrame:
-    return with_region(silver_drivers, lookup).select(*DIM_DRIVERS)
+def dim_drivers(silver_drivers: DataFrame, lookup: DataFrame, *extra: str) -> DataFrame:
+    """The driver dimension; ``extra`` names silver columns to keep beside it."""
+    return with_region(silver_drivers, lookup).select(*DIM_DRIVERS, *extra)
 
 
-def dim_constructors(silver_constructors: DataFrame, lookup: DataFrame) -> DataFrame:
-    return with_region(silver_constructors, lookup).select(*DIM_CONSTRUCTORS)
+def dim_constructors(silver_constructors: DataFrame, lookup: DataFrame, *extra: str) -> DataFrame:
+    """The constructor dimension; ``extra`` names silver columns to keep beside it."""
+    return with_region(silver_constructors, lookup).select(*DIM_CONSTRUCTORS, *extra)
 
 
-def race_circuit_pairs(races: DataFrame, circuits: DataFrame, same_batch: bool) -> DataFrame:
+def race_circuit_pairs(
+    races: DataFrame, circuits: DataFrame, same_batch: bool, touched_by: list[str] | None = None
+) -> DataFrame:
     """Races joined to their circuit; unmatched races are dropped (inner join).
 
     With ``same_batch`` the circuit row must carry the race row's batch_id,
-    which is how a load limited to one batch pairs them.
+    which is how a load limited to one batch pairs them.  A pair's ``batch_id`` is
+    the greater one of its two rows, so it never falls when either is replaced.
+    ``touched_by`` keeps the pairs of which one of these batches gave a row.
     """
     c = circuits.select(
         F.col("circuit_id").alias("_cid"), F.col("batch_id").alias("_cbatch"),
@@ -50,7 +56,10 @@ def race_circuit_pairs(races: DataFrame, circuits: DataFrame, same_batch: bool)
     cond = races["circuit_id"] == c["_cid"]
     if same_batch:
         cond = cond & (races["batch_id"] == c["_cbatch"])
-    return races.join(c, cond, "inner").select(*DIM_RACES, "batch_id")
+    pairs = races.join(c, cond, "inner")
+    if touched_by is not None:
+        pairs = pairs.where(F.col("batch_id").isin(touched_by) | F.col("_cbatch").isin(touched_by))
+    return pairs.withColumn("batch_id", F.greatest("batch_id", "_cbatch")).select(*DIM_RACES, "batch_id")
 
 
 def dim_races_batch_scope(kept_races: DataFrame, kept_circuits: DataFrame) -> DataFrame:
@@ -64,9 +73,9 @@ def dim_races_batch_scope(kept_races: DataFrame, kept_circuits: DataFrame) -> Da
     return pairs.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*DIM_RACES)
 
 
-def dim_races_current(silver_races: DataFrame, silver_circuits: DataFrame) -> DataFrame:
+def dim_races_current(silver_races: DataFrame, silver_circuits: DataFrame, *extra: str) -> DataFrame:
     """Race dimension joining every race to its current circuit."""
-    return race_circuit_pairs(silver_races, silver_circuits, same_batch=False).select(*DIM_RACES)
+    return race_circuit_pairs(silver_races, silver_circuits, same_batch=False).select(*DIM_RACES, *extra)
 
 
 def dim_races_touched(silver_races: DataFrame, silver_circuits: DataFrame,
@@ -76,13 +85,7 @@ def dim_races_touched(silver_races: DataFrame, silver_circuits: DataFrame,
     Refreshing exactly these pairs from the full silver tables after every
     load keeps the dimension equal to the join of the current silver tables.
     """
-    c = silver_circuits.select(
-        F.col("circuit_id").alias("_cid"), F.col("batch_id").alias("_cbatch"),
-        "circuit_name", "locality", "country",
-    )
-    joined = silver_races.join(c, silver_races["circuit_id"] == c["_cid"], "inner")
-    touched = F.col("batch_id").isin(batches) | F.col("_cbatch").isin(batches)
-    return joined.where(touched).select(*DIM_RACES)
+    return race_circuit_pairs(silver_races, silver_circuits, same_batch=False, touched_by=batches)
 
 
 def session_flags(df: DataFrame) -> DataFrame:
@@ -94,9 +97,9 @@ def session_flags(df: DataFrame) -> DataFrame:
     })
 
 
-def fact_session_results(silver_results: DataFrame, silver_sprints: DataFrame) -> DataFrame:
+def fact_session_results(silver_results: DataFrame, silver_sprints: DataFrame, *extra: str) -> DataFrame:
     """Race and sprint results tagged by session type, with the three flags."""
     tagged = silver_results.withColumn("session_type", F.lit("RACE")).unionByName(
         silver_sprints.withColumn("session_type", F.lit("SPRINT"))
     )
-    return session_flags(tagged).select(*FACT)
+    return session_flags(tagged).select(*FACT, *extra)

@@ -9,12 +9,15 @@ an incremental refresh of each batch would, in dependency order:
    submitted as concurrent Spark jobs; a failed read fails only its own
    (entity, batch) step.
 2. **silver**  each entity's loaded batches are cleaned (NULL keys dropped,
-   one row per key and batch) and merged into silver with the batch_id
-   guard.  Several batches merge in one pass: per key the greatest batch
-   wins, which is what loading them one by one in ascending order gives.
-3. **gold**    the lookup is rewritten; dimensions and the fact are upserted
-   from the silver rows stamped with the loaded batches; the race dimension
-   pairs each batch's own race and circuit rows (batch scope).
+   one row per key and batch) and stored beside the other batches.  Readers
+   take per key the row of the greatest batch, so an older batch loaded late
+   never overrules a newer one.
+3. **gold**    the lookup is rewritten; dimensions and the fact store the rows
+   that the loaded batches' silver rows give; the race dimension pairs each
+   batch's own race and circuit rows (batch scope).
+
+A load reads and writes rows of its own batches alone, so it costs what they
+cost.  ``full_refresh`` drops the rows that a greater batch has overruled.
 
 A step whose input failed is skipped, and the report says which steps
 failed.  ``incremental_refresh`` is the one-batch case.
@@ -24,11 +27,10 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.lookup import nationality_region
@@ -54,7 +56,6 @@ class LoadReport:
     failures: list[tuple[str, str, str]] = field(default_factory=list)  # (step, batch, error)
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
     seconds: dict[str, float] = field(default_factory=dict)
-    seasons: dict[str, list[int]] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
@@ -94,107 +95,43 @@ def ingest(
             report.fail(f"bronze.{name}", b, exc)
 
 
-def _seasons(df: DataFrame) -> list[int]:
-    """Distinct seasons of a batch (bounded by the calendar, not by the data)."""
-    return sorted(r[0] for r in df.select("season").where(F.col("season").isNotNull()).distinct().collect())
+def conform_entity(
+    wh: Warehouse, e: Entity, batches: list[str], now: Column, bronze: DataFrame | None = None
+) -> None:
+    """Silver stage of one entity: clean the batches and store the rows each keeps."""
+    if bronze is None:
+        bronze = wh.read("bronze", e.name)
+    kept = conform.clean_batches(bronze.where(F.col("batch_id").isin(batches)), e)
+    store_batches(wh, "silver", e.name, kept, batches, now)
 
 
-def _restrict(df: DataFrame, e: Entity, seasons: list[int] | None) -> DataFrame:
-    if e.partition_by and seasons is not None:
-        return df.where(F.col(e.partition_by).isin(seasons))
-    return df
+def cleaning_counts(wh: Warehouse, e: Entity, batches: list[str]) -> dict[str, int]:
+    """Lines that the batches landed, and how many cleaning drops and keeps; reads key columns only."""
+    per_batch = conform.quality_counts(wh.read("bronze", e.name).where(F.col("batch_id").isin(batches)), e)
+    names = ("input_rows", "null_key_rows", "duplicate_rows", "kept_rows")
+    return per_batch.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).first().asDict()
 
 
-def conform_entity(
-    wh: Warehouse, e: Entity, batches: list[str], now: Column, report: LoadReport,
-    keep_changes: bool, bronze: DataFrame | None = None, count_rows: bool = True,
-) -> DataFrame | None:
-    """Silver stage of one entity: clean the batches and merge them with the guard.
-
-    Returns the accepted kept rows per batch (the batch's "changes") when
-    ``keep_changes`` is set; the race dimension pairs races and circuits
-    from them.  With ``count_rows`` the cleaning counts are taken as
-    observation metrics of the write itself (no extra job); a
-    ``foreachBatch`` merge passes ``False``, since its micro-batch plans do
-    not report observations back to the caller.
-    """
-    if bronze is None:
-        bronze = wh.read("bronze", e.name)
-    bronze = bronze.where(F.col("batch_id").isin(batches))
-    seasons = _seasons(bronze) if e.partition_by else None
-    if seasons is not None:
-        report.seasons[e.name] = seasons
-    silver_cols = conform.to_silver_columns(bronze, e)
-    if count_rows:
-        obs = Observation(f"conform_{e.name}_{uuid.uuid4().hex}")
-        silver_cols = silver_cols.observe(
-            obs,
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(~conform.key_present(e)).alias("null_key_rows"),
-        )
-    valid = conform.require_keys(silver_cols, e)
-    w = Window.partitionBy("batch_id", *e.key).orderBy(*conform.dedup_order(e))
-    kept = conform.standardise(
-        valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), e
-    ).select(*e.output_columns)
-    if count_rows:
-        obs_kept = Observation(f"kept_{e.name}_{uuid.uuid4().hex}")
-        kept = kept.observe(obs_kept, F.count(F.lit(1)).alias("kept_rows"))
-    prior = wh.read_or_none("silver", e.name)
-    if prior is not None:
-        prior = _restrict(prior, e, seasons)
-    if prior is not None and keep_changes:
-        # Only the race pairing needs to know which kept rows the guard accepts.
-        stamps = prior.select(*e.key, F.col("batch_id").alias("_prior"))
-        kept = kept.join(stamps, list(e.key), "left").where(
-            F.col("_prior").isNull() | (F.col("batch_id") >= F.col("_prior"))
-        ).select(*e.output_columns)
-    if keep_changes:
-        changes = wh.stage(kept, f"changes_{e.name}")
-    else:
-        changes = kept
-    lw = Window.partitionBy(*e.key).orderBy(F.col("batch_id").desc())
-    source = changes.withColumn("_rn", F.row_number().over(lw)).where("_rn = 1").drop("_rn")
-    merge_into(wh, "silver", e.name, prior, source, e.key, guarded=True, now=now)
-    if not count_rows:
-        return changes if keep_changes else None
-    metrics = {**obs.get, **obs_kept.get}
-    valid_rows = int(metrics.get("input_rows", 0)) - int(metrics.get("null_key_rows", 0))
-    report.counts[e.name] = {
-        "input_rows": int(metrics.get("input_rows", 0)),
-        "null_key_rows": int(metrics.get("null_key_rows", 0)),
-        "duplicate_rows": valid_rows - int(metrics.get("kept_rows", 0)),
-        "kept_rows": int(metrics.get("kept_rows", 0)),
-    }
-    return changes if keep_changes else None
-
-
-def merge_into(
-    wh: Warehouse, layer: str, name: str, prior: DataFrame | None, source: DataFrame,
-    key: tuple[str, ...], guarded: bool, now: Column,
+def store_batches(
+    wh: Warehouse, layer: str, name: str, rows: DataFrame, batches: list[str], now: Column
 ) -> None:
-    """Upsert ``source`` into a stored table whose relevant rows are ``prior``.
+    """Store the rows that ``batches`` give a table, beside those of all other batches.
 
-    A first load writes the source directly.  Otherwise the source is stored
-    first: it is computed once, and Spark chooses the joins by its size in bytes.
+    A batch loaded before is merged with its own stored rows: they keep their
+    creation time, and a key that the batch no longer sends stays.  No file of
+    another batch is read or written; readers take each key's greatest batch.
     """
+    prior = wh.stored_batches(layer, name, batches)
     if prior is not None:
-        source = wh.stage(source, f"source_{layer}_{name}")
-    wh.replace_partitions(layer, name, merge.upsert(prior, source, key, guarded, now))
-
-
-def _gold_upsert(wh: Warehouse, name: str, source: DataFrame, key: tuple[str, ...],
-                 now: Column, seasons: list[int] | None = None) -> None:
-    prior = wh.read_or_none("gold", name)
-    if prior is not None and seasons is not None:
-        prior = prior.where(F.col("season").isin(seasons))
-    merge_into(wh, "gold", name, prior, source, key, guarded=False, now=now)
+        # Stored first: the merge reads it twice, and Spark chooses the joins by its bytes.
+        rows = wh.stage(rows, f"source_{layer}_{name}")
+    key = (*wh.version_key(layer, name), "batch_id")
+    wh.replace_partitions(layer, name, merge.upsert(prior, rows, key, False, now))
 
 
 def build_gold(
-    wh: Warehouse, report: LoadReport, silver_ok: dict[str, list[str]],
-    changes: dict[str, DataFrame], now: Column, races_scope: str = "batch",
-    tables: tuple[str, ...] = tuple(GOLD_DEPENDS),
+    wh: Warehouse, report: LoadReport, silver_ok: dict[str, list[str]], now: Column,
+    races_scope: str = "batch", tables: tuple[str, ...] = tuple(GOLD_DEPENDS),
 ) -> None:
     """Gold stage: lookup, dimensions and fact from the silver rows of the loaded batches.
 
@@ -202,52 +139,35 @@ def build_gold(
     ``"affected"`` refreshes every pair whose race or circuit the load changed
     from the full silver tables.
     """
-    spark = wh.spark
-    lookup = nationality_region(spark)
+    lookup = nationality_region(wh.spark)
     wh.overwrite("gold", "ref_nationality_region", lookup, staged=False)
 
-    def stamped(name: str, batches: list[str]) -> DataFrame:
-        return wh.read("silver", name).where(F.col("batch_id").isin(batches))
-
-    def batches_for(table: str) -> list[str]:
-        deps = GOLD_DEPENDS[table]
-        sets = [set(silver_ok.get(d, [])) for d in deps]
-        return sorted(set.intersection(*sets)) if sets else []
+    def source(table: str, batches: list[str]) -> DataFrame:
+        silver = {n: wh.stored_batches("silver", n, batches) for n in GOLD_DEPENDS[table]}
+        # A batch without a valid row leaves no stored batch.
+        silver = {n: df if df is not None else wh.empty("silver", n) for n, df in silver.items()}
+        if table == "dim_races":
+            return model.race_circuit_pairs(silver["races"], silver["circuits"], same_batch=True)
+        if table == "dim_constructors":
+            return model.dim_constructors(silver["constructors"], lookup, "batch_id")
+        if table == "dim_drivers":
+            return model.dim_drivers(silver["drivers"], lookup, "batch_id")
+        return model.fact_session_results(silver["results"], silver["sprints"], "batch_id")
 
     def run(table: str) -> None:
-        batches = batches_for(table)
-        missing = sorted(set(report.batches) - set(batches))
-        for b in missing:
+        batches = sorted(set.intersection(*[set(silver_ok.get(d, [])) for d in GOLD_DEPENDS[table]]))
+        for b in sorted(set(report.batches) - set(batches)):
             report.fail(f"gold.{table}", b, "skipped: an input step failed")
         if not batches:
             return
         try:
             if table == "dim_races" and races_scope == "affected":
-                source = model.dim_races_touched(
-                    wh.read("silver", "races"), wh.read("silver", "circuits"), batches)
-                _gold_upsert(wh, table, source, ("season", "round"), now)
-            elif table == "dim_races":
-                races = changes["races"].where(F.col("batch_id").isin(batches))
-                circuits = changes["circuits"].where(F.col("batch_id").isin(batches))
-                source = model.dim_races_batch_scope(races, circuits)
-                _gold_upsert(wh, table, source, ("season", "round"), now)
-            elif table == "dim_constructors":
-                source = model.dim_constructors(stamped("constructors", batches), lookup)
-                _gold_upsert(wh, table, source, ("constructor_id",), now)
-            elif table == "dim_drivers":
-                source = model.dim_drivers(stamped("drivers", batches), lookup)
-                _gold_upsert(wh, table, source, ("driver_id",), now)
+                touched = wh.stage(model.dim_races_touched(
+                    wh.read("silver", "races"), wh.read("silver", "circuits"), batches), "touched_races")
+                stamps = [r[0] for r in touched.select("batch_id").distinct().collect()]
+                store_batches(wh, "gold", table, touched, stamps, now)
             else:
-                res = stamped("results", batches)
-                spr = stamped("sprints", batches)
-                source = model.fact_session_results(res, spr)
-                # The fact's rows come from these batches' silver rows, whose
-                # seasons the silver step already listed.
-                seasons = sorted(set(report.seasons.get("results", [])) | set(report.seasons.get("sprints", [])))
-                res = res.where(F.col("season").isin(seasons))
-                spr = spr.where(F.col("season").isin(seasons))
-                source = model.fact_session_results(res, spr)
-                _gold_upsert(wh, table, source, model.FACT_KEY, now, seasons)
+                store_batches(wh, "gold", table, source(table, batches), batches, now)
         except Exception as exc:
             for b in batches:
                 report.fail(f"gold.{table}", b, exc)
@@ -288,7 +208,6 @@ def _load(
     report.seconds["bronze"] = time.perf_counter() - t0
     now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     silver_ok: dict[str, list[str]] = {}
-    changes: dict[str, DataFrame] = {}
 
     def run(name: str) -> None:
         e = ENTITIES[name]
@@ -299,11 +218,10 @@ def _load(
             return
         t0 = time.perf_counter()
         try:
-            ch = conform_entity(wh, e, ok, now, report, keep_changes=name in ("races", "circuits"))
+            conform_entity(wh, e, ok, now)
+            report.counts[name] = cleaning_counts(wh, e, ok)
             report.seconds[f"silver.{name}"] = time.perf_counter() - t0
             silver_ok[name] = ok
-            if ch is not None:
-                changes[name] = ch
         except Exception as exc:
             for b in ok:
                 report.fail(f"silver.{name}", b, exc)
@@ -315,7 +233,7 @@ def _load(
     report.seconds["silver"] = time.perf_counter() - t0
     gold_tables = tuple(t for t, deps in GOLD_DEPENDS.items() if set(deps) <= set(entities))
     t0 = time.perf_counter()
-    build_gold(wh, report, silver_ok, changes, now, races_scope, gold_tables)
+    build_gold(wh, report, silver_ok, now, races_scope, gold_tables)
     report.seconds["gold"] = time.perf_counter() - t0
 
 
@@ -329,9 +247,9 @@ def incremental_refresh(wh: Warehouse, landing_root: str, batch_id: str) -> Load
 def full_refresh(wh: Warehouse, parallelism: int = 6) -> None:
     """Rebuild every silver and gold table from all bronze batches in one pass.
 
-    Per key the greatest batch wins; races join their current circuits.
-    Silver tables are written first, straight from bronze (they do not read
-    themselves, so no staging copy is needed), and gold is built from the
+    Per key only the greatest batch's row is stored; races join their current
+    circuits.  Silver tables are written first, straight from bronze (they do not
+    read themselves, so no staging copy is needed), and gold is built from the
     written silver.  The ledger is not touched.
     """
     spark = wh.spark
@@ -347,19 +265,19 @@ def full_refresh(wh: Warehouse, parallelism: int = 6) -> None:
         list(pool.map(write_silver, names))
 
     lookup = nationality_region(spark)
-    silver = {n: wh.read("silver", n) for n in names}
+    silver = {n: wh.stored("silver", n) for n in names}
     gold: dict[str, DataFrame] = {"ref_nationality_region": lookup}
     if {"races", "circuits"} <= set(silver):
         gold["dim_races"] = conform.with_audit(
-            model.dim_races_current(silver["races"], silver["circuits"]), now)
+            model.dim_races_current(silver["races"], silver["circuits"], "batch_id"), now)
     if "constructors" in silver:
         gold["dim_constructors"] = conform.with_audit(
-            model.dim_constructors(silver["constructors"], lookup), now)
+            model.dim_constructors(silver["constructors"], lookup, "batch_id"), now)
     if "drivers" in silver:
-        gold["dim_drivers"] = conform.with_audit(model.dim_drivers(silver["drivers"], lookup), now)
+        gold["dim_drivers"] = conform.with_audit(model.dim_drivers(silver["drivers"], lookup, "batch_id"), now)
     if {"results", "sprints"} <= set(silver):
         gold["fact_session_results"] = conform.with_audit(
-            model.fact_session_results(silver["results"], silver["sprints"]), now)
+            model.fact_session_results(silver["results"], silver["sprints"], "batch_id"), now)
 
     with ThreadPoolExecutor(max_workers=max(1, len(gold))) as pool:
         list(pool.map(lambda kv: wh.overwrite("gold", kv[0], kv[1], staged=False), gold.items()))

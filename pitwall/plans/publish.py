@@ -40,31 +40,47 @@ FROM totals t JOIN {dim_constructors} c ON t.constructor_id = c.constructor_id
 
 
 def register_table(wh: Warehouse, schema: str, layer: str, name: str) -> str:
-    """Register one stored table as an external Parquet table, partitions included.
+    """Register one stored table under its name, at its current folder.
 
-    An earlier entry of that name gives way, wherever it pointed; its files stay.
-    A managed table is not touched, since dropping it would delete its rows.
+    A table with rows per batch becomes a view of each key's latest row, which
+    shows every later load at once.  Others become external Parquet tables,
+    partitions included.  An earlier entry of that name gives way, wherever it
+    pointed; its files stay.  A managed table is not touched, since dropping it
+    would delete its rows.
     """
     spark = wh.spark
-    if spark.catalog.tableExists(f"{schema}.{name}"):
-        if spark.catalog.getTable(f"{schema}.{name}").tableType != "EXTERNAL":
-            raise ValueError(f"{schema}.{name} is a managed table")
-        spark.sql(f"DROP TABLE {schema}.{name}")
+    full_name = f"{schema}.{name}"
+    if spark.catalog.tableExists(full_name):
+        kind = spark.catalog.getTable(full_name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{full_name} is a managed table")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {full_name}")
+    key = wh.version_key(layer, name)
+    if key:
+        window = f"PARTITION BY {', '.join(key)} ORDER BY CAST(batch_id AS STRING) DESC"
+        shown = {"batch_id": "CAST(batch_id AS STRING) AS batch_id", "created_timestamp": "_created AS created_timestamp"}
+        spark.sql(
+            f"CREATE VIEW {full_name} AS SELECT {', '.join(shown.get(c, c) for c in wh.columns(layer, name))} FROM ("
+            f"SELECT *, row_number() OVER ({window}) AS _rn, min(created_timestamp) OVER ({window} "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _created "
+            f"FROM parquet.`{wh.path(layer, name)}`) WHERE _rn = 1"
+        )
+        return full_name
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wh.schema(layer, name).fields)
     part = wh.partition_column(layer, name)
     spark.sql(
-        f"CREATE TABLE {schema}.{name} ({cols}) USING parquet "
+        f"CREATE TABLE {full_name} ({cols}) USING parquet "
         + (f"PARTITIONED BY ({part}) " if part else "")
         + f"LOCATION '{wh.path(layer, name)}'"
     )
     if part:
-        spark.sql(f"ALTER TABLE {schema}.{name} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {schema}.{name}")
-    return f"{schema}.{name}"
+        spark.sql(f"ALTER TABLE {full_name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {full_name}")
+    return full_name
 
 
 def register_gold(wh: Warehouse, namespace: str) -> None:
-    """Register the gold tables in one catalog schema, as external Parquet tables."""
+    """Register the gold tables in one catalog schema."""
     wh.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
     for t in GOLD_TABLES:
         if wh.exists("gold", t):
@@ -78,8 +94,8 @@ def create_layers(wh: Warehouse, namespace: str) -> list[str]:
     """Create one catalog schema per layer at the warehouse's layer folders.
 
     Schemas are ``<namespace>_<layer>``; every stored table of the layer is
-    registered as an external Parquet table, an empty ledger included if there was none.  Idempotent.  Returns the
-    registered table names.
+    registered, an empty ledger included if there was none.  Idempotent.  Returns
+    the registered table names.
     """
     spark = wh.spark
     create_ledger(wh)
@@ -101,7 +117,7 @@ def create_layers(wh: Warehouse, namespace: str) -> list[str]:
 def publish_standings_views(wh: Warehouse, namespace: str) -> DataFrame:
     """Create or replace vw_driver_standings and vw_constructor_standings in one namespace.
 
-    The views read the stored folders, so they show every later load at once.
+    The views show every later load at once.
     Returns each view's name with the number of rows it returns.
     """
     spark = wh.spark
@@ -110,9 +126,9 @@ def publish_standings_views(wh: Warehouse, namespace: str) -> DataFrame:
         "vw_driver_standings": DRIVER_STANDINGS_VIEW,
         "vw_constructor_standings": CONSTRUCTOR_STANDINGS_VIEW,
     }
-    folders = {t: f"parquet.`{wh.path('gold', t)}`" for t in GOLD_TABLES}
+    tables = {t: f"{namespace}.{t}" for t in GOLD_TABLES}
     for name, sql in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql.format(**folders)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql.format(**tables)}")
     counts = [
         spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .select(F.lit(name).alias("view_name"), "row_count")

@@ -2,26 +2,28 @@
 
 A warehouse is a root folder with one folder per layer (``bronze``,
 ``silver``, ``gold``, ``control``) and one Parquet table per entity inside.
-Tables that can grow with the feed are partitioned: bronze by ``batch_id``
-(a load replaces exactly one batch's partition), and results, sprints, races
-and the fact by ``season`` (part of their key, so an upsert only rewrites
-the seasons a batch touches).
-
-Without a transactional table format, partitioned tables are upserted with
-a dynamic partition overwrite (Spark stages the new partitions and renames
-them into place on commit); unpartitioned tables are replaced through a
-staging copy in the warehouse's own ``_staging`` folder, on the same shared
-storage.  The staging copies are made by the run that removes them.
+Every table that the feed fills is partitioned by ``batch_id``.  In silver and
+gold a partition holds the rows that its batch gives the table, and ``read``
+takes per key the row of the greatest batch.  So a load writes its own
+batch's partition and leaves all other files alone, in whatever order
+batches arrive; a full refresh stores only the rows that count.
+
+Without a transactional table format, partitions are replaced with a dynamic
+partition overwrite (Spark stages the new partitions and renames them into
+place on commit); unpartitioned tables are replaced through a staging copy in
+the warehouse's own ``_staging`` folder, on the same shared storage.  The
+staging copies are made by the run that removes them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.model import DIM_CONSTRUCTORS, DIM_DRIVERS, DIM_RACES, FACT
+from pitwall.operators.model import DIM_CONSTRUCTORS, DIM_DRIVERS, DIM_RACES, FACT, FACT_KEY
 from pitwall.sources.entities import AUDIT, ENTITIES, bronze_schema
 
 GOLD_COLUMNS = {
@@ -31,7 +33,12 @@ GOLD_COLUMNS = {
     "fact_session_results": FACT + AUDIT,
     "ref_nationality_region": ("nationality", "region"),
 }
-GOLD_PARTITION = {"fact_session_results": "season"}
+GOLD_KEYS = {
+    "dim_races": ("season", "round"),
+    "dim_constructors": ("constructor_id",),
+    "dim_drivers": ("driver_id",),
+    "fact_session_results": FACT_KEY,
+}
 
 
 class Warehouse:
@@ -84,14 +91,22 @@ class Warehouse:
         raise KeyError(layer)
 
     @staticmethod
-    def partition_column(layer: str, name: str) -> str | None:
-        if layer == "bronze":
-            return "batch_id"
+    def version_key(layer: str, name: str) -> tuple[str, ...] | None:
+        """The business key of a table that stores rows per batch; None for other tables."""
         if layer == "silver":
-            return ENTITIES[name].partition_by
-        if layer == "gold":
-            return GOLD_PARTITION.get(name)
-        return None
+            return tuple(ENTITIES[name].key)
+        return GOLD_KEYS.get(name) if layer == "gold" else None
+
+    @classmethod
+    def partition_column(cls, layer: str, name: str) -> str | None:
+        return "batch_id" if layer == "bronze" or cls.version_key(layer, name) else None
+
+    @classmethod
+    def stored_columns(cls, layer: str, name: str) -> tuple[str, ...]:
+        """The columns as stored: those of the table, and its batch."""
+        columns = cls.columns(layer, name)
+        part = cls.partition_column(layer, name)
+        return columns if part is None or part in columns else (*columns, part)
 
     # Schemas ----------------------------------------------------------------
     def schema(self, layer: str, name: str) -> T.StructType:
@@ -112,17 +127,40 @@ class Warehouse:
             state = rebuild(self.spark, empty)
             self._schemas = {("silver", n): df.schema for n, df in state.silver.items()}
             self._schemas.update({("gold", n): df.schema for n, df in state.gold.items()})
-        full = self._schemas[(layer, name)]
-        return T.StructType([full[c] for c in self.columns(layer, name)])
+        full = {f.name: f for f in self._schemas[(layer, name)]} | {"batch_id": T.StructField("batch_id", T.StringType())}
+        return T.StructType([full[c] for c in self.stored_columns(layer, name)])
+
+    def empty(self, layer: str, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema(layer, name))
 
     # Reads ------------------------------------------------------------------
-    def read(self, layer: str, name: str) -> DataFrame:
-        """A stored table with its columns in table order."""
+    def stored(self, layer: str, name: str) -> DataFrame:
+        """The rows of a table as stored, those of every batch among them."""
         df = self.spark.read.schema(self.schema(layer, name)).parquet(self.path(layer, name))
-        return df.select(*self.columns(layer, name))
+        return df.select(*self.stored_columns(layer, name))
+
+    def stored_batches(self, layer: str, name: str, batches: list[str]) -> DataFrame | None:
+        """The stored rows of some batches; None if the table holds none of them."""
+        fs, _ = self._fs(self.path(layer, name))
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        if not any(fs.exists(hadoop(f"{self.path(layer, name)}/batch_id={b}")) for b in batches):
+            return None
+        return self.stored(layer, name).where(F.col("batch_id").isin(batches))
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A table as its users see it: one row per key, columns in table order.
 
-    def schema_of(self, layer: str, name: str):
-        return self.read(layer, name).schema
+        A key counts as created when its first stored row was, and as updated
+        when the greatest batch that holds it was last loaded.
+        """
+        df = self.stored(layer, name)
+        key = self.version_key(layer, name)
+        if key:
+            latest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+            whole = latest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            created = F.min("created_timestamp").over(whole)
+            df = df.withColumns({"_rn": F.row_number().over(latest), "created_timestamp": created}).where("_rn = 1")
+        return df.select(*self.columns(layer, name))
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -141,8 +179,8 @@ class Warehouse:
         """Rows grouped so each partition value is written by few tasks.
 
         The rebalance hint lets adaptive execution split a large partition
-        value over several tasks and merge small ones, so neither a hot
-        season nor many tiny files result.
+        value over several tasks and merge small ones, so neither a large
+        batch nor many tiny files result.
         """
         return df.hint("rebalance", part) if part else df.hint("rebalance")
 
@@ -160,7 +198,7 @@ class Warehouse:
         reads the table it replaces.
         """
         part = self.partition_column(layer, name)
-        out = df.select(*self.columns(layer, name))
+        out = df.select(*self.stored_columns(layer, name))
         if staged:
             out = self.stage(out, f"{layer}_{name}", part)
         w = self._layout(out, part).write.mode("overwrite")
@@ -183,7 +221,7 @@ class Warehouse:
         if part is None:
             self.overwrite(layer, name, df)
             return
-        out = self._layout(df.select(*self.columns(layer, name)), part)
+        out = self._layout(df.select(*self.stored_columns(layer, name)), part)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(layer, name)))
 

@@ -64,7 +64,6 @@ class Entity:
     multiline: bool = False        # one JSON document per file
     optional_file: bool = False    # a batch may lack the file
     priority: tuple[tuple[str, bool], ...] = ()  # (column, descending) before the tie-break
-    partition_by: str | None = None
     session_type: str | None = None
     trailing_columns: tuple[str, ...] = field(default=())  # silver columns after lineage
 
@@ -115,7 +114,7 @@ RACES = Entity(
     renames={"raceName": "race_name", "date": "race_date", "circuitId": "circuit_id"},
     silver_columns=("season", "round", "race_name", "race_date", "circuit_id"),
     required=("season", "round", "circuit_id"), key=("season", "round"),
-    title_cased=("race_name",), partition_by="season",
+    title_cased=("race_name",),
 )
 
 CONSTRUCTORS = Entity(
@@ -141,7 +140,7 @@ RESULTS = Entity(
     schema=SESSION_SCHEMA, renames=SESSION_RENAMES, silver_columns=SESSION_SILVER,
     required=("season", "round", "constructor_id", "driver_id"),
     key=("season", "round", "constructor_id", "driver_id"), title_cased=("race_name",),
-    priority=(("points", True), ("finish_position", False)), partition_by="season",
+    priority=(("points", True), ("finish_position", False)),
     session_type="RACE",
 )
 
@@ -151,7 +150,7 @@ SPRINTS = Entity(
     required=("season", "round", "constructor_id", "driver_id"),
     key=("season", "round", "constructor_id", "driver_id"), title_cased=("race_name",),
     multiline=True, priority=(("points", True), ("finish_position", False)),
-    partition_by="season", session_type="SPRINT",
+    session_type="SPRINT",
 )
 
 ENTITIES: dict[str, Entity] = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.plans.load import LoadReport, conform_entity
+from pitwall.plans.load import conform_entity
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.entities import ENTITIES, bronze_schema
 
@@ -39,9 +39,7 @@ def merge_micro_batch(target: Warehouse, entity: str, bronze_path: str):
         bronze = df.sparkSession.read.schema(bronze_schema(e)).parquet(bronze_path)
         now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         for b in batches:
-            report = LoadReport(batches=[b])
-            conform_entity(target, e, [b], now, report, keep_changes=False, bronze=bronze,
-                           count_rows=False)
+            conform_entity(target, e, [b], now, bronze=bronze)
         target.drop_staging()
 
     return run

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from pitwall.functions.lookup import nationality_region
@@ -67,3 +69,29 @@ def test_layers_register_in_the_catalog(spark, tmp_path):
     assert counts == {"vw_driver_standings": 7, "vw_constructor_standings": 4}
     again = {r["view_name"]: r["row_count"] for r in publish_standings_views(wh, "golden_views").collect()}
     assert again == counts
+
+
+def _files(root: str) -> dict[str, int]:
+    return {
+        path: os.stat(path).st_mtime_ns
+        for layer in ("silver", "gold") for folder, _, names in os.walk(f"{root}/{layer}")
+        for path in (os.path.join(folder, n) for n in names if n.startswith("part-"))
+        if "ref_nationality_region" not in path
+    }
+
+
+def test_a_load_leaves_other_batches_files_untouched(spark, tmp_path):
+    root = g.write_golden_landing(str(tmp_path / "land"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert load.incremental_refresh(wh, root, g.B1).ok
+    before = _files(wh.root)
+    assert load.incremental_refresh(wh, root, g.B2).ok
+    after = _files(wh.root)
+    assert before and before.items() <= after.items() and len(after) > len(before)
+    fact = wh.read("gold", "fact_session_results")
+    # A key counts as created by its first batch and as updated by its last.
+    assert fact.where("created_timestamp < updated_timestamp").count() > 0
+    keys = fact.count()
+    assert wh.stored("gold", "fact_session_results").count() > keys
+    load.full_refresh(wh)
+    assert wh.stored("gold", "fact_session_results").count() == keys
