@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.jobs.common import warehouse_from_tables
-from pitwall.operators import analytics, history
+from pitwall.operators import analytics, conform, history
 from pitwall.plans.rebuild import bronze_before, bronze_up_to, rebuild
+from pitwall.sources.entities import ENTITIES
 from pitwall.sources.tables import bronze_tables
 
 
@@ -122,3 +123,33 @@ def standings_diff(spark: SparkSession, tables_dir: str, batch_id: str = "2025-0
     before = rebuild(spark, bronze_before(bronze, batch_id)).driver_standings()
     after = rebuild(spark, bronze_up_to(bronze, batch_id)).driver_standings()
     return history.standings_changes(before, after)
+
+
+def constructor_standings_diff(spark: SparkSession, tables_dir: str, batch_id: str = "2025-06-01") -> DataFrame:
+    """Constructor standings entries that loading ``batch_id`` added, removed or changed."""
+    bronze = bronze_tables(spark, tables_dir)
+    before = rebuild(spark, bronze_before(bronze, batch_id)).constructor_standings()
+    after = rebuild(spark, bronze_up_to(bronze, batch_id)).constructor_standings()
+    return history.standings_changes(before, after, "constructor")
+
+
+def fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each session result and the batches between which it held."""
+    bronze = bronze_tables(spark, tables_dir)
+    results, sprints = (
+        conform.clean_batches(bronze[n], n).withColumn("session_type", F.lit(ENTITIES[n].session_type))
+        for n in ("results", "sprints")
+    )
+    return history.result_versions(results.unionByName(sprints))
+
+
+def teammate_duels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each driver finished ahead of a teammate, per season and constructor."""
+    return analytics.teammate_duels(warehouse_from_tables(spark, tables_dir).scoring_fact())
+
+
+def circuit_record_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drivers with the most race wins at each circuit, ties included."""
+    wh = warehouse_from_tables(spark, tables_dir)
+    return analytics.circuit_record_winners(
+        wh.scoring_fact(), wh.silver["races"], wh.silver["circuits"], wh.gold["dim_drivers"])

@@ -95,3 +95,44 @@ SELECT driver_name, greatness_score,
     AS INTEGER) AS sort_position
 FROM (SELECT driver_name, CAST(sum(greatness_score) AS BIGINT) AS greatness_score
       FROM dominant_drivers GROUP BY driver_name)"""
+
+
+FACT_HISTORY_SQL = WAREHOUSE_CTES + """
+, numbered AS (
+  SELECT season, round, constructorId AS constructor_id, driverId AS driver_id, grid AS grid_position,
+    laps AS completed_laps, number AS car_number, points, position AS finish_position,
+    positionText AS finish_position_text, status, session_type, batch_id,
+    row_number() OVER (PARTITION BY session_type, season, round, constructorId, driverId ORDER BY batch_id) AS n
+  FROM session_kept WHERE rn_batch = 1
+),
+started AS (
+  SELECT a.* FROM numbered a LEFT JOIN numbered b
+    ON a.session_type = b.session_type AND a.season = b.season AND a.round = b.round
+    AND a.constructor_id = b.constructor_id AND a.driver_id = b.driver_id AND a.n = b.n + 1
+  WHERE b.n IS NULL OR a.grid_position IS DISTINCT FROM b.grid_position
+    OR a.completed_laps IS DISTINCT FROM b.completed_laps OR a.car_number IS DISTINCT FROM b.car_number
+    OR a.points IS DISTINCT FROM b.points OR a.finish_position IS DISTINCT FROM b.finish_position
+    OR a.finish_position_text IS DISTINCT FROM b.finish_position_text OR a.status IS DISTINCT FROM b.status
+)
+SELECT * EXCLUDE (batch_id, n), CAST(row_number() OVER w AS INTEGER) AS version, batch_id AS valid_from,
+  lead(batch_id) OVER w AS valid_to
+FROM started
+WINDOW w AS (PARTITION BY session_type, season, round, constructor_id, driver_id ORDER BY batch_id)"""
+
+TEAMMATE_DUELS_SQL = WAREHOUSE_CTES + """
+SELECT a.season, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b,
+  count(*) AS sessions, count(*) FILTER (WHERE a.finish_position < b.finish_position) AS a_ahead,
+  count(*) FILTER (WHERE b.finish_position < a.finish_position) AS b_ahead
+FROM fact a JOIN fact b USING (season, round, session_type, constructor_id)
+WHERE a.driver_id < b.driver_id GROUP BY ALL"""
+
+CIRCUIT_RECORD_WINNERS_SQL = WAREHOUSE_CTES + """
+, wins AS (
+  SELECT c.circuit_id, f.driver_id, c.circuit_name, c.country, d.driver_name, count(*) AS wins,
+    min(f.season) AS first_win, max(f.season) AS last_win
+  FROM fact f JOIN silver_races r ON f.season = r.season AND f.round = r.round
+  JOIN silver_circuits c ON r.circuit_id = c.circuit_id JOIN dim_drivers d ON f.driver_id = d.driver_id
+  WHERE f.session_type = 'RACE' AND f.is_win
+  GROUP BY ALL
+)
+SELECT * FROM wins QUALIFY rank() OVER (PARTITION BY circuit_id ORDER BY wins DESC) = 1"""

@@ -146,6 +146,46 @@ def session_counts_by_type(fact: DataFrame) -> DataFrame:
     )
 
 
+def teammate_duels(fact: DataFrame) -> DataFrame:
+    """How often each of two teammates finished ahead, per season and constructor.
+
+    Teammates share a session and a constructor; ``driver_a`` is the id that sorts
+    first.  Sessions without two different positions count in ``sessions`` only.
+    """
+    session = ["season", "round", "session_type", "constructor_id"]
+    cars = fact.select(*session, F.col("driver_id").alias("driver_a"), F.col("finish_position").alias("_a"))
+    others = fact.select(*session, F.col("driver_id").alias("driver_b"), F.col("finish_position").alias("_b"))
+    return cars.join(others, session).where("driver_a < driver_b").groupBy(
+        "season", "constructor_id", "driver_a", "driver_b"
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("_a") < F.col("_b")).alias("a_ahead"),
+        F.count_if(F.col("_b") < F.col("_a")).alias("b_ahead"),
+    )
+
+
+def circuit_record_winners(
+    fact: DataFrame, races: DataFrame, circuits: DataFrame, dim_drivers: DataFrame
+) -> DataFrame:
+    """The drivers with the most race wins at each circuit, ties included.
+
+    Wins whose race, circuit or driver is unknown do not count.  Wins are counted
+    per circuit and driver before names join them.
+    """
+    won = fact.where((F.col("session_type") == "RACE") & F.col("is_win")).select("season", "round", "driver_id")
+    wins = (
+        won.join(races.select("season", "round", "circuit_id"), ["season", "round"])
+        .groupBy("circuit_id", "driver_id")
+        .agg(F.count(F.lit(1)).alias("wins"), F.min("season").alias("first_win"), F.max("season").alias("last_win"))
+        .join(dim_drivers.select("driver_id", "driver_name"), "driver_id")
+        .join(circuits.select("circuit_id", "circuit_name", "country"), "circuit_id")
+    )
+    most = wins.groupBy("circuit_id").agg(F.max("wins").alias("wins"))
+    return wins.join(most, ["circuit_id", "wins"]).select(
+        "circuit_id", "driver_id", "circuit_name", "country", "driver_name", "wins", "first_win", "last_win"
+    )
+
+
 # Dashboard queries -----------------------------------------------------------
 
 DEFAULT_SEASON = 2025

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from pitwall.jobs import ledger, ledger_sql, quality, quality_sql, standings, standings_sql
+from pitwall.jobs.common import warehouse_from_tables
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -17,7 +18,7 @@ CASES = [
         "session_counts_by_type", "dominant_drivers", "season_driver_table",
         "season_constructor_table", "season_options", "points_by_driver", "points_by_constructor",
         "wins_share_by_driver", "wins_share_by_constructor", "championships_by_driver",
-        "greatness_by_driver",
+        "greatness_by_driver", "fact_history", "teammate_duels", "circuit_record_winners",
     )
 ] + [
     (quality, quality_sql, n) for n in (
@@ -50,12 +51,16 @@ def test_standings_as_of_last_batch_equal_standings(spark, sf001):
     assert standings.standings_as_of_batch(spark, sf001, "2000-01-01").count() == 0
 
 
-def test_standings_diff_is_the_difference(spark, sf001):
-    diff = standings.standings_diff(spark, sf001, "2025-06-01")
-    before = standings.standings_as_of_batch(spark, sf001, "2025-05-01").drop("as_of_batch")
-    after = standings.standings_as_of_batch(spark, sf001, "2025-06-01").drop("as_of_batch")
-    b = {(r["season"], r["driver_id"]): tuple(r) for r in before.collect()}
-    a = {(r["season"], r["driver_id"]): tuple(r) for r in after.collect()}
+@pytest.mark.parametrize("entry", ["driver", "constructor"])
+def test_standings_diff_is_the_difference(spark, sf001, entry):
+    diff_of = {"driver": standings.standings_diff, "constructor": standings.constructor_standings_diff}[entry]
+    diff = diff_of(spark, sf001, "2025-06-01")
+    before, after = (
+        getattr(warehouse_from_tables(spark, sf001, as_of_batch=b), f"{entry}_standings")()
+        for b in ("2025-05-01", "2025-06-01")
+    )
+    b = {tuple(r)[:2]: tuple(r) for r in before.collect()}
+    a = {tuple(r)[:2]: tuple(r) for r in after.collect()}
     expected = {}
     for k in set(a) | set(b):
         if k not in b:
@@ -64,5 +69,5 @@ def test_standings_diff_is_the_difference(spark, sf001):
             expected[k] = "removed"
         elif a[k] != b[k]:
             expected[k] = "changed"
-    got = {(r["season"], r["driver_id"]): r["change"] for r in diff.collect()}
+    got = {tuple(r)[:2]: r["change"] for r in diff.collect()}
     assert got == expected and got
