@@ -26,8 +26,10 @@ PATTERNS = {
     "date": r"(?<![\w.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w)",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
 }
+#: A whole row of digit groups; a card may be any run of them.  It ends before a value of another kind.
+_GROUP = r"\d++(?![A-Za-z_]|\.\d|-(?!\d))"
+PATTERNS["card"] = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{'|'.join(PATTERNS[k] for k in ('date', 'ssn', 'phone'))}){_GROUP})*+"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 ROUNDS = 8
 
@@ -91,11 +93,44 @@ def _into_format(value: Column, digits: Column) -> Column:
     )
 
 
+def _is_card(value: Column) -> Column:
+    digits = _digits(value)
+    return F.length(digits).between(13, 19) & (luhn_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1)))
+
+
+def _new_card(value: Column, key: str) -> Column:
+    digits = _digits(value)
+    card = permute_digits(F.left(digits, F.length(digits) - 1), key, "card")
+    return _into_format(value, F.concat(card, luhn_digit(card)))
+
+
+def replace_cards(value: Column, key: str) -> Column:
+    """A struct (new, count) for a row of digit groups: ``value`` with its cards replaced, and their number.
+
+    The whole row is tried first, then the runs of groups inside it: those that start like a
+    card, then longer ones, go first.  Groups of one or two digits are part of no such run:
+    cards are not written so, and in a list of small numbers some run nearly always passes by chance.
+    """
+    runs = [F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=(\d{{3,19}}(?:[ -]\d{{3,16}}){{{n}}})(?!\d))"), F.lit(1)) for n in range(6)]
+    passed = F.filter(F.array_distinct(F.concat(*runs)), _is_card)
+    ranked = F.array_sort(F.transform(passed, lambda r: F.struct((~r.rlike("^[2-6]")).alias("odd"), (-F.length(_digits(r))).alias("size"), r.alias("run"))))
+
+    def swap(state: Column, card: Column) -> Column:
+        without = F.replace(state["new"], card["run"], F.lit(""))
+        times = ((F.length(state["new"]) - F.length(without)) / F.length(card["run"])).cast("int")
+        return F.when(times > 0, F.struct(F.replace(state["new"], card["run"], _new_card(card["run"], key)).alias("new"), (state["count"] + times).alias("count"))).otherwise(state)
+
+    return F.when(_is_card(value), F.struct(_new_card(value, key).alias("new"), F.lit(1).alias("count"))).otherwise(
+        F.aggregate(ranked, F.struct(value.alias("new"), F.lit(0).alias("count")), swap)
+    )
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The replacement of one match of :data:`ANY`; what fails its check stays as it is."""
+    """A struct (new, count) for one match of :data:`ANY`: its replacement, and how many values that replaces.
+
+    What fails its check stays as it is.
+    """
     digits = _digits(value)
-    payload = F.left(digits, F.length(digits) - 1)
-    card = permute_digits(payload, key, "card")
     own = F.right(digits, F.least(F.length(digits), F.lit(10)))  # a phone number without its country code
     octets = F.split(value, r"\.")
     number = reduce(lambda a, b: a * 256 + b, [octets[i].cast("long") for i in range(4)])
@@ -104,7 +139,7 @@ def pseudonym(value: Column, key: str) -> Column:
     day = F.unix_date(F.try_to_date(value, "yyyy-MM-dd")) + 25567
     moved = feistel(F.pmod(day, F.lit(span)).cast("long"), F.lit(270), F.lit(270), key, "date") + day - F.pmod(day, F.lit(span))
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (
+    new = (
         F.when(is_a("email"), F.concat(F.lit("p"), F.left(_keyed(key, "user", F.lower(value)), F.lit(12)), F.lit("@m"), F.left(_keyed(key, "domain", F.lower(F.substring_index(value, "@", -1))), F.lit(8)), F.lit(".example")))
         .when(is_a("secret"), F.concat(F.lit("[secret-"), F.left(_keyed(key, "secret", value), F.lit(12)), F.lit("]")))
         .when(is_a("address"), F.concat_ws(".", *[(F.shiftright(address, s) % 256).cast("string") for s in (24, 16, 8, 0)]))
@@ -113,9 +148,8 @@ def pseudonym(value: Column, key: str) -> Column:
             is_a("ssn") | is_a("phone"),
             _into_format(value, F.concat(F.left(digits, F.length(digits) - F.length(own)), permute_digits(own, key, "number"))),
         )
-        .when(luhn_digit(payload) == F.right(digits, F.lit(1)), _into_format(value, F.concat(card, luhn_digit(card))))
-        .otherwise(value)
     )
+    return F.coalesce(F.transform(F.array(new), lambda n: F.when(n.isNotNull(), F.struct(n.alias("new"), (n != value).cast("int").alias("count"))))[0], replace_cards(value, key))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
@@ -126,16 +160,16 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     both with 0; equal rows stay equal; an empty table stays empty.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    swapped = F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
+    swapped = F.transform(found, lambda v: pseudonym(v, key))
     work = documents.withColumn("n_replaced", F.when(F.col("text").rlike(r"[0-9@]"), swapped))
-    changed = F.filter("n_replaced", lambda x: x["old"] != x["new"])
+    changed = F.aggregate("n_replaced", F.lit(0), lambda n, x: n + x["count"])
     text = F.array_join(
         F.zip_with(F.split("text", ANY, -1), "n_replaced", lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit("")))), ""
     )
     return work.withColumns(
         {
             "text": F.when(F.size("n_replaced") > 0, text).otherwise(F.col("text")),
-            "n_replaced": F.when(F.size("n_replaced") > 0, F.size(changed)).otherwise(0).cast("long"),
+            "n_replaced": F.when(F.size("n_replaced") > 0, changed).otherwise(0).cast("long"),
         }
     )
 

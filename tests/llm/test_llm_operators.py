@@ -88,6 +88,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [rows[i].text for i in (2, 6, 7, 8, 9)] == [texts[i] for i in (2, 6, 7, 8, 9)]
 
 
+def test_cards_are_found_beside_other_digits(spark):
+    card, other = "4111 1111 1111 1111", "5500005555555559"
+    # The card numbers are the usual invented ones for tests.
+    texts = [f"{card} 12/27", "4111111111111111 123", "2 4111111111111111", f"12345 {card}", f"{card} {other}", f"{card} 1999-02-28",
+             "4111 1111 1111 1112 12", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20 21 22", f"{card}, {'12 345 ' * 20_000}"]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(documents(spark, texts), "k").distinct().collect() if r.doc_id is not None}
+    alone = pseudonyms.pseudonymise(documents(spark, [card]), "k").first().text
+    assert rows[0].text == f"{alone} 12/27" and rows[3].text == f"12345 {alone}"
+    assert rows[1].text == f"{alone.replace(' ', '')} 123" and rows[2].text == f"2 {alone.replace(' ', '')}"
+    assert rows[4].text.startswith(alone) and other not in rows[4].text and "1999-02-28" not in rows[5].text
+    assert [rows[i].n_replaced for i in range(8)] == [1, 1, 1, 1, 2, 2, 0, 0]
+    assert [rows[i].text for i in (6, 7)] == texts[6:8] and rows[8].text.startswith(f"{alone}, 12")
+
+
 def test_feistel_is_a_permutation(spark):
     moved = spark.range(27 * 10).select(pseudonyms.feistel(F.col("id"), F.lit(27), F.lit(10), "k", "t").alias("x"))
     assert sorted(r.x for r in moved.collect()) == list(range(270))
