@@ -3,7 +3,8 @@
 Numbers and dates that pass their check (a card's Luhn sum, an address's
 octets, a calendar day) go through a Feistel network over exactly the values of
 their format: the result is valid again, different values stay different, and
-equal values get equal pseudonyms in every document.  E-mail addresses and
+equal values get equal pseudonyms in every document.  Only dates written month
+first can meet the pseudonym of one written day first.  E-mail addresses and
 access secrets, which have no such range, become keyed digests.
 """
 
@@ -23,9 +24,11 @@ PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{40}|[0-9a-f]{32}|[0-9a-f]{64})(?![A-Za-z0-9])",
     "address": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
-    "date": r"(?<![\w.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
+    "date": r"(?<![\w.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])|" + "|".join(
+        rf"(?<![\w./-])(?:0?[1-9]|[12]\d|3[01]){sep}(?:0?[1-9]|[12]\d|3[01]){sep}(?:19|20)\d\d(?![\w/-]|\.\d)" for sep in ("/", r"\.", "-")
+    ),
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])|(?<![\w+])\+\d(?:[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d){7,14}(?!\w)",
 }
 #: A whole row of digit groups; a card may be any run of them.  It ends before a value of another kind.
 _GROUP = r"\d++(?![A-Za-z_]|\.\d|-(?!\d))"
@@ -93,6 +96,27 @@ def _into_format(value: Column, digits: Column) -> Column:
     )
 
 
+def _month_first(value: Column) -> Column:
+    """Whether a date that ends in its year can only be month/day/year."""
+    return F.regexp_extract(value, r"^\d+\D(\d+)", 1).cast("int") > 12
+
+
+def _date(value: Column) -> Column:
+    """The day that a match of the date pattern names; null if the calendar has none."""
+    parts = F.split(value, r"\D")
+    day, month = F.when(_month_first(value), parts[1]).otherwise(parts[0]), F.when(_month_first(value), parts[0]).otherwise(parts[1])
+    return F.try_to_date(F.when(F.length(parts[0]) == 4, value).otherwise(F.concat_ws("-", parts[2], F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))), "yyyy-MM-dd")
+
+
+def _like(value: Column, date: Column) -> Column:
+    """``date`` in the order, with the separator and the leading zeros of ``value``."""
+    plain = value.rlike(r"^\d\D|^\d+\D\d\D")
+    day, month = (F.when(plain, F.date_format(date, x)).otherwise(F.date_format(date, x + x)) for x in "dM")
+    parts = F.when(_month_first(value), F.array(month, day)).otherwise(F.array(day, month))
+    turned = F.concat(parts[0], F.regexp_extract(value, r"\D", 0), parts[1], F.regexp_extract(value, r"\D", 0), F.date_format(date, "yyyy"))
+    return F.when(value.rlike(r"^\d{4}"), F.date_format(date, "yyyy-MM-dd")).otherwise(turned)
+
+
 def _is_card(value: Column) -> Column:
     digits = _digits(value)
     return F.length(digits).between(13, 19) & (luhn_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1)))
@@ -131,19 +155,20 @@ def pseudonym(value: Column, key: str) -> Column:
     What fails its check stays as it is.
     """
     digits = _digits(value)
-    own = F.right(digits, F.least(F.length(digits), F.lit(10)))  # a phone number without its country code
+    code = F.length(F.regexp_extract(value, r"^\+(\d{1,3})\D", 1))
+    own = F.right(digits, F.when(code > 0, F.length(digits) - code).otherwise(F.least(F.length(digits), F.lit(10))))  # a phone number without its country code
     octets = F.split(value, r"\.")
     number = reduce(lambda a, b: a * 256 + b, [octets[i].cast("long") for i in range(4)])
     address = feistel(number, F.lit(65536), F.lit(65536), key, "address")
     span = 270 * 270  # days in a window of about 200 years, within which dates are permuted
-    day = F.unix_date(F.try_to_date(value, "yyyy-MM-dd")) + 25567
+    day = F.unix_date(_date(value)) + 25567
     moved = feistel(F.pmod(day, F.lit(span)).cast("long"), F.lit(270), F.lit(270), key, "date") + day - F.pmod(day, F.lit(span))
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     new = (
         F.when(is_a("email"), F.concat(F.lit("p"), F.left(_keyed(key, "user", F.lower(value)), F.lit(12)), F.lit("@m"), F.left(_keyed(key, "domain", F.lower(F.substring_index(value, "@", -1))), F.lit(8)), F.lit(".example")))
         .when(is_a("secret"), F.concat(F.lit("[secret-"), F.left(_keyed(key, "secret", value), F.lit(12)), F.lit("]")))
         .when(is_a("address"), F.concat_ws(".", *[(F.shiftright(address, s) % 256).cast("string") for s in (24, 16, 8, 0)]))
-        .when(is_a("date"), F.coalesce(F.date_format(F.date_from_unix_date((moved - 25567).cast("int")), "yyyy-MM-dd"), value))
+        .when(is_a("date"), F.coalesce(_like(value, F.date_from_unix_date((moved - 25567).cast("int"))), value))
         .when(
             is_a("ssn") | is_a("phone"),
             _into_format(value, F.concat(F.left(digits, F.length(digits) - F.length(own)), permute_digits(own, key, "number"))),

@@ -102,6 +102,21 @@ def test_cards_are_found_beside_other_digits(spark):
     assert [rows[i].text for i in (6, 7)] == texts[6:8] and rows[8].text.startswith(f"{alone}, 12")
 
 
+def test_phones_and_dates_of_other_countries(spark):
+    # The numbers and dates are invented.
+    phones = ["+44 20 7946 0958", "+49 30 1234567", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "+442079460958"]
+    dates = ["28/02/1999", "28.2.1999", "28-02-1999", "02/28/1999", "1999-02-28"]
+    kept = ["31/02/1999", "version 1.2.3", "+1234567", "45/13/1999"]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame([(i, f"at {t}, then") for i, t in enumerate(phones + dates + kept)], "doc_id long, text string"), "k")
+    new = [r.text[3:-6] for r in rows.orderBy("doc_id").collect()]
+    shape = lambda t: "".join("0" if c.isdigit() else c for c in t)
+    assert all(a != b and shape(a) == shape(b) and a[:3] == b[:3] for a, b in zip(phones, new))
+    day, month, year = new[5].split("/")
+    assert new[5] not in dates and new[7:10] == [f"{day}-{month}-{year}", new[8], f"{year}-{month}-{day}"]
+    assert new[6] == f"{int(day)}.{int(month)}.{year}" and new[8] == f"{month}/{day}/{year}"
+    assert new[10:] == kept
+
+
 def test_feistel_is_a_permutation(spark):
     moved = spark.range(27 * 10).select(pseudonyms.feistel(F.col("id"), F.lit(27), F.lit(10), "k", "t").alias("x"))
     assert sorted(r.x for r in moved.collect()) == list(range(270))
