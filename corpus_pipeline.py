@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import decontaminate, language, piece_sampling, pseudonyms, simhash
-from pitwall.llm.shared import read_table, shared_folder
+from pitwall.llm.shared import cut_lineage, read_table, shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,10 +24,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one row of each group of near duplicates: the smallest ``doc_id``, a null one only if there is no other.
+
+    Rows are told apart by a number of their own, so a ``doc_id`` may be null or shared by different texts.
+    """
+    rows = cut_lineage(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    named = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+    firsts = named.groupBy("component_id").agg(first.alias("first")).select("first.row_number")
+    return rows.join(firsts, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm import decontaminate, embeddings, language, main_text, packing
 from pitwall.llm import piece_sampling, pseudonyms, scoring, simhash, url_filter
 
@@ -46,6 +47,13 @@ def test_simhash_groups_equal_brute_force(spark):
     assert {r.fingerprint for r in found if r.doc_id in (5, 6, 8)} == {0}
 
 
+def test_near_duplicate_removal_keeps_a_row_of_every_group(spark):
+    a, b, c, d, e = (prose(200) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (3, e), (2, e), (None, e), (2, e)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(None, a), (None, b), (7, c), (7, d), (2, e)]))
+
+
 def test_vantage_point_trees_find_every_close_pair():
     centres = random.integers(0, 2**63, 1500, dtype=np.uint64)
     flips = np.bitwise_or.reduce(np.uint64(1) << random.integers(0, 64, (4, 1500)).astype(np.uint64))
