@@ -254,6 +254,22 @@ def test_scores_beat_word_counts_on_held_out_texts(spark):
     assert all(r.n_tokens - r.n_known == 1 for r in held if r.n_tokens > 1)
 
 
+def test_scores_follow_the_word_before(spark):
+    texts = ["green fish likes brown bread"] * 20 + ["white bird likes sweet apple"] * 20 + ["green fish", "green bird", "white bird", "white fish"]
+    table = spark.createDataFrame([(i, t, i >= 40) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    score = {r.doc_id: r.score for r in scoring.score_texts(table).collect()}
+    assert min(score[40], score[42]) > max(score[41], score[43]) + 1
+
+
+def test_tables_are_as_many_as_one_by_one():
+    draw, customers, weight, discount = np.random.default_rng(4), 3000, 5.0, 0.6
+    own = np.ones(2000)
+    for n in range(1, customers):
+        own += draw.random(2000) < weight / (weight + n - discount * own)
+    found = scoring.seat(np.full(2000, customers), np.full(2000, weight), discount, draw)
+    assert found.mean() == pytest.approx(own.mean(), rel=0.02)
+
+
 @pytest.mark.parametrize("run", [
     lambda t: simhash.near_duplicates(t), lambda t: pseudonyms.pseudonymise(t, "k"), lambda t: scoring.score_texts(t.withColumn("held_out", F.lit(False))),
     lambda t: language.with_language(t, language.fit(t.withColumn("lang", F.lit("en")))), lambda t: packing.pack(t, packing.read_ranks()),
