@@ -4,7 +4,9 @@ Vectors go to the shards of all cluster centres nearly as close as their own.
 Every shard builds a flat graph of its members; the adjacency lists of all shards
 are united per vector.  Each vector then searches its own cluster's shard from
 the medoid: greedily until it stands among its nearest, then on through every
-vector within range.  Links are verified in double precision.
+vector within range.  A shard too large for one task is split into blocks; with the
+blocks that are not its own a vector is compared in full, for want of a sure way into
+their graphs.  Links are verified in double precision.
 """
 
 from __future__ import annotations
@@ -93,7 +95,7 @@ def build_graph(vectors: np.ndarray, threshold: float) -> list[np.ndarray]:
 def range_search(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, own: np.ndarray, threshold: float):
     """Pairs (query row, vector row) with cosine of at least ``threshold``.
 
-    ``lists`` is padded with -1.  ``own`` is each query's row among ``vectors``, or -1; a
+    ``lists`` is padded with -1.  ``own`` is each query's row among ``vectors``; a
     query that the walk from the medoid leads astray starts again from there.
     """
     medoid = int((vectors @ vectors.mean(axis=0)).argmax())
@@ -127,7 +129,7 @@ def range_search(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, ow
             if view.shape[1] > VIEW:
                 top = np.argpartition(-near, VIEW, axis=1)[:, :VIEW]
                 view, near, closed = (np.take_along_axis(x, top, axis=1) for x in (view, near, closed))
-        lost = np.flatnonzero((home >= 0) & ~seen[rows, home])
+        lost = np.flatnonzero(~seen[rows, home])
         seen[lost, home[lost]] = True
         hits.append((lost, home[lost]))
         who, what = map(np.concatenate, zip(*hits))
@@ -145,6 +147,13 @@ def range_search(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, ow
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 2
 
 
+def all_pairs(vectors: np.ndarray, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`range_search` looks for, by comparing every query with every vector."""
+    found = [np.nonzero(queries[a : a + 256] @ vectors.T >= threshold) for a in range(0, len(queries), 256)]
+    who = [pair[0] + 256 * i for i, pair in enumerate(found)]
+    return (np.concatenate(who), np.concatenate([pair[1] for pair in found])) if found else (np.zeros(0, np.int64),) * 2
+
+
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     """One row (vec_id, n_links, component_id, kept) per row of ``embeddings(vec_id, embedding)``.
 
@@ -230,10 +239,11 @@ def _links(classes: DataFrame, threshold: float) -> DataFrame:
         table = np.full((len(member), max(map(len, near)) + 1), -1)
         for i, x in enumerate(near):
             table[i, : len(x)] = x
-        at = np.searchsorted(member, query)
-        own = np.where(shard["member"].to_numpy()[query], at, -1)
-        who, what = range_search(vectors[member], table, vectors[query], own, threshold)
-        a, b = query[who], member[what]
+        inside = shard["member"].to_numpy()[query]
+        query, guest = query[inside], query[~inside]
+        who, what = range_search(vectors[member], table, vectors[query], np.searchsorted(member, query), threshold)
+        guests, hosts = all_pairs(vectors[member], vectors[guest], threshold)
+        a, b = np.append(query[who], guest[guests]), member[np.append(what, hosts)]
         a, b = a[a != b], b[a != b]
         label = np.arange(len(shard))
         while True:

@@ -78,6 +78,21 @@ def test_embedding_links_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(900, 905))
 
 
+def test_links_across_the_blocks_of_a_dense_shard(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 400)
+    draw = np.random.default_rng(6)
+    vectors = np.repeat(draw.normal(size=(600, 32)), 4, axis=0) + draw.normal(size=(2400, 32)) * 0.2
+    vectors[:, 0] += 6
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors.astype(np.float32))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = embeddings.near_duplicates(table, 0.95).cache()
+    unit = embeddings.unit_rows([r[1] for r in rows])
+    near = unit @ unit.T >= 0.95
+    assert [r.n_links for r in found.orderBy("vec_id").collect()] == (near.sum(axis=1) - 1).tolist()
+    assert {r.vec_id: r.component_id for r in found.collect()} == groups(range(2400), near)
+    assert embeddings.audit_recall(table, found, 0.95) == 1.0
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     card, other = "4111 1111 1111 1111", "5500005555555559"
     # Addresses, numbers and names below are invented.
