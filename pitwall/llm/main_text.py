@@ -10,6 +10,7 @@ pages whose parts are known because :func:`example_page` puts them together.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -141,9 +142,10 @@ def features(nodes: list[Node]) -> list[tuple[float, ...]]:
     total = nodes[0].text + 1
     rows: list[tuple[float, ...]] = []
     above = [(0, False, False)] * len(nodes)
+    siblings = Counter((n.parent, n.tag) for n in nodes[1:])
     for i, n in enumerate(nodes):
         depth, beside, within = above[i]
-        alike = sum(nodes[c].tag == n.tag for c in nodes[n.parent].children[:50]) if i else 1
+        alike = siblings[n.parent, n.tag] if i else 1
         family = nodes[n.parent].text if i else n.text
         for c in n.children:
             above[c] = (depth + 1, beside or n.beside or n.tag in ("nav", "aside", "footer", "form"), within or n.within or n.tag in ("article", "main"))

@@ -259,6 +259,12 @@ def test_main_text_of_unseen_examples():
     assert main_text.extract([html, None, "", "<"], model)[:3] == ["A & B\n\nOne, two.\n\nThree.", "", ""]
 
 
+def test_all_siblings_count_on_a_flat_page():
+    nodes = main_text.Page("<body>" + "<div>a</div>" * 60 + "<p>b</p>" * 100).nodes
+    alike = {n.tag: row[13] for n, row in zip(nodes, main_text.features(nodes))}
+    assert (alike["div"], alike["p"]) == (60, 100)
+
+
 def test_scores_beat_word_counts_on_held_out_texts(spark):
     texts = [" ".join(random.choice(WORDS[:60], 80)) + f" rare{i}" for i in range(60)] + [None, ""]
     table = documents(spark, texts).withColumn("held_out", F.col("doc_id") % 4 == 1)
