@@ -3,13 +3,8 @@
 Aggregation always happens before any join with a dimension: the fact is
 reduced to one row per (season, entity id) with partial (map-side)
 aggregation, so the shuffle carries pre-aggregated rows and a hot id never
-collects its raw rows in one task.  Ranking runs over those small per-season
-aggregates.
-
-The dashboard queries that number rows (sort positions, season options,
-shares of a season) use an ordered window without a partition, which runs
-in one task; each runs over an aggregate bounded by one season's drivers or
-constructors, or by the number of seasons, never over the fact.
+collects its raw rows in one task.  Ranks and positions come from counts per
+score (``ranking``), so no task sorts a whole season.
 """
 
 from __future__ import annotations
@@ -17,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.ranking import with_position, with_rows_before
+
 STANDINGS_MEASURES = ("race_starts", "total_points", "number_of_wins", "number_of_podiums")
 
 
@@ -29,11 +26,10 @@ def _season_totals(fact: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def _rank_seasons(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("season").orderBy(
-        F.col("total_points").desc_nulls_last(), F.col("number_of_wins").desc()
-    )
-    return df.withColumn("standing", F.rank().over(w))
+def rank_seasons(df: DataFrame, season: str = "season") -> DataFrame:
+    """Rank by points, then wins; ties share a rank, and unknown points come last."""
+    counted = with_rows_before(df, season, {"total_points": True, "number_of_wins": True})
+    return counted.withColumn("standing", F.col("before") + 1)
 
 
 def driver_standings(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
@@ -45,7 +41,7 @@ def driver_standings(fact: DataFrame, dim_drivers: DataFrame) -> DataFrame:
     totals = _season_totals(fact, "driver_id")
     dims = dim_drivers.select("driver_id", "driver_name", "nationality")
     joined = totals.join(dims, "driver_id", "inner")
-    return _rank_seasons(joined).select(
+    return rank_seasons(joined).select(
         F.col("season"), "driver_id", "driver_name", "nationality",
         F.col("race_starts").cast("bigint"), F.col("total_points").cast("double"),
         F.col("number_of_wins").cast("bigint"), F.col("number_of_podiums").cast("bigint"),
@@ -58,7 +54,7 @@ def constructor_standings(fact: DataFrame, dim_constructors: DataFrame) -> DataF
     totals = _season_totals(fact, "constructor_id")
     dims = dim_constructors.select("constructor_id", "constructor_name", "nationality")
     joined = totals.join(dims, "constructor_id", "inner")
-    return _rank_seasons(joined).select(
+    return rank_seasons(joined).select(
         F.col("season"), "constructor_id", "constructor_name", "nationality",
         F.col("race_starts").cast("bigint"), F.col("total_points").cast("double"),
         F.col("number_of_wins").cast("bigint"), F.col("number_of_podiums").cast("bigint"),
@@ -215,12 +211,8 @@ def season_options(standings: DataFrame, default: int = DEFAULT_SEASON) -> DataF
 
 
 def points_by_driver(standings: DataFrame, season: int = DEFAULT_SEASON) -> DataFrame:
-    rows = standings.where(F.col("season") == season).select("driver_id", "driver_name", "total_points")
-    w = Window.orderBy(
-        F.col("total_points").desc_nulls_last(), F.col("driver_name").asc_nulls_last(),
-        F.col("driver_id").asc_nulls_last(),
-    )
-    return rows.withColumn("sort_position", F.row_number().over(w).cast("int"))
+    rows = standings.where(F.col("season") == season).select("season", "driver_id", "driver_name", "total_points")
+    return with_position(rows, "season", "total_points", "driver_name", "driver_id").drop("season")
 
 
 def points_by_name(
@@ -228,22 +220,21 @@ def points_by_name(
 ) -> DataFrame:
     grouped = (
         standings.where(F.col("season") == season)
-        .groupBy(name_col).agg(F.sum("total_points").alias("total_points"))
+        .groupBy("season", name_col).agg(F.sum("total_points").alias("total_points"))
     )
-    w = Window.orderBy(F.col("total_points").desc_nulls_last(), F.col(name_col).asc_nulls_last())
-    return grouped.withColumn("sort_position", F.row_number().over(w).cast("int"))
+    return with_position(grouped, "season", "total_points", name_col).drop("season")
 
 
 def wins_share(standings: DataFrame, name_col: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Each name's share of one season's wins; NULL when the season has none."""
     grouped = (
         standings.where(F.col("season") == season)
-        .groupBy(name_col).agg(F.sum("number_of_wins").cast("bigint").alias("wins"))
-    )
-    total = F.sum("wins").over(Window.partitionBy(F.lit(1)))
-    return grouped.withColumn(
-        "share", F.when(total == 0, F.lit(None)).otherwise(F.col("wins") / total).cast("double")
+        .groupBy("season", name_col).agg(F.sum("number_of_wins").cast("bigint").alias("wins"))
+        .distinct()
     )
+    total = grouped.groupBy("season").agg(F.sum("wins").alias("_total"))
+    share = F.when(F.col("_total") != 0, F.col("wins") / F.col("_total")).cast("double")
+    return grouped.join(total, "season").select(name_col, "wins", share.alias("share"))
 
 
 def championships_by_driver(dominant: DataFrame) -> DataFrame:

@@ -260,6 +260,7 @@ def full_refresh(wh: Warehouse, parallelism: int = 6) -> None:
         e = ENTITIES[name]
         silver = conform.with_audit(conform.latest_per_key(wh.read("bronze", name), e), now)
         wh.overwrite("silver", name, silver, staged=False)
+        wh.mark_settled("silver", name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(write_silver, names))
@@ -279,8 +280,13 @@ def full_refresh(wh: Warehouse, parallelism: int = 6) -> None:
         gold["fact_session_results"] = conform.with_audit(
             model.fact_session_results(silver["results"], silver["sprints"], "batch_id"), now)
 
+    def write_gold(name: str) -> None:
+        wh.overwrite("gold", name, gold[name], staged=False)
+        if wh.version_key("gold", name):
+            wh.mark_settled("gold", name)
+
     with ThreadPoolExecutor(max_workers=max(1, len(gold))) as pool:
-        list(pool.map(lambda kv: wh.overwrite("gold", kv[0], kv[1], staged=False), gold.items()))
+        list(pool.map(write_gold, gold))
 
 
 TABLES = tuple(

@@ -18,8 +18,9 @@ staging copies are made by the run that removes them.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,8 @@ GOLD_KEYS = {
     "dim_drivers": ("driver_id",),
     "fact_session_results": FACT_KEY,
 }
+#: Empty file in the folders of batches that together hold every key once.
+SETTLED = "_settled"
 
 
 class Warehouse:
@@ -156,12 +159,43 @@ class Warehouse:
         df = self.stored(layer, name)
         key = self.version_key(layer, name)
         if key:
-            latest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-            whole = latest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            created = F.min("created_timestamp").over(whole)
-            df = df.withColumns({"_rn": F.row_number().over(latest), "created_timestamp": created}).where("_rn = 1")
+            df = self._latest(df, key, layer, name)
         return df.select(*self.columns(layer, name))
 
+    def _partitions(self, layer: str, name: str) -> dict[str, object]:
+        """The folder of every batch that a table stores, by batch id as text and in its order."""
+        fs, path = self._fs(self.path(layer, name))
+        folders = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return dict(sorted((unquote(p.getName()[9:]), p) for p in folders if p.getName().startswith("batch_id=")))
+
+    def batches(self, layer: str, name: str) -> list[str]:
+        return list(self._partitions(layer, name))
+
+    def _latest(self, df: DataFrame, key: tuple[str, ...], layer: str, name: str) -> DataFrame:
+        """Per key the row of its greatest batch, by aggregation: each task first reduces its own rows.
+
+        The number of a batch stands for its text, so a query that needs no text column aggregates by hashing alone.
+        After a full refresh there is nothing to compare.
+        """
+        fs, _ = self._fs(self.path(layer, name))
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folders = self._partitions(layer, name)
+        if all(fs.exists(hadoop(folder, SETTLED)) for folder in folders.values()):
+            return df
+        order = self.spark.createDataFrame(list(enumerate(folders)), "_order int, batch_id string")
+        values = [F.max_by(c, "_order").alias(c) for c in df.columns if c not in key and c != "created_timestamp"]
+        return df.join(F.broadcast(order), "batch_id").groupBy(*key).agg(*values, F.min("created_timestamp").alias("created_timestamp"))
+
+    def mark_settled(self, layer: str, name: str) -> None:
+        """Note that a table's batches together hold every key once, as a full refresh leaves them.
+
+        A later load replaces its batch's folder, note included.
+        """
+        fs, _ = self._fs(self.path(layer, name))
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for folder in self._partitions(layer, name).values():
+            fs.create(hadoop(folder, SETTLED), True).close()
+
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
 
@@ -201,7 +235,8 @@ class Warehouse:
         out = df.select(*self.stored_columns(layer, name))
         if staged:
             out = self.stage(out, f"{layer}_{name}", part)
-        w = self._layout(out, part).write.mode("overwrite")
+        # Static, whatever the session says: partitions that the new rows lack must go.
+        w = self._layout(out, part).write.mode("overwrite").option("partitionOverwriteMode", "static")
         (w.partitionBy(part) if part else w).parquet(self.path(layer, name))
 
     def replace_partitions(self, layer: str, name: str, df: DataFrame) -> None:
