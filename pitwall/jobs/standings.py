@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pitwall.jobs.common import warehouse_from_tables
 from pitwall.operators import analytics, conform, history
-from pitwall.plans.rebuild import bronze_before, bronze_up_to, rebuild
+from pitwall.operators.title_race import title_race as leaders_by_round
+from pitwall.plans.rebuild import bronze_before, bronze_up_to, rebuild, scoring_rows
 from pitwall.sources.entities import ENTITIES
 from pitwall.sources.tables import bronze_tables
 
@@ -153,3 +154,18 @@ def circuit_record_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse_from_tables(spark, tables_dir)
     return analytics.circuit_record_winners(
         wh.scoring_fact(), wh.silver["races"], wh.silver["circuits"], wh.gold["dim_drivers"])
+
+
+def title_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The championship's leaders after every round of each season, and their lead in points."""
+    wh = warehouse_from_tables(spark, tables_dir)
+    return leaders_by_round(wh.scoring_fact(), wh.gold["dim_drivers"])
+
+
+def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver standings as they stood after every landed batch."""
+    bronze = bronze_tables(spark, tables_dir)
+    batches = [bronze[n].select("batch_id") for n in ("results", "sprints", "drivers")]
+    return history.standings_history(
+        scoring_rows(bronze, per_batch=True), conform.clean_batches(bronze["drivers"], "drivers"),
+        batches[0].unionByName(batches[1]).unionByName(batches[2]))

@@ -136,3 +136,18 @@ CIRCUIT_RECORD_WINNERS_SQL = WAREHOUSE_CTES + """
   GROUP BY ALL
 )
 SELECT * FROM wins QUALIFY rank() OVER (PARTITION BY circuit_id ORDER BY wins DESC) = 1"""
+
+# The plain way: every driver's total at every round of the season, then the best ones.
+TITLE_RACE_SQL = WAREHOUSE_CTES + """,
+joined AS (SELECT f.season, f.round, f.driver_id, d.driver_name, f.points, f.is_win
+  FROM fact f JOIN dim_drivers d ON f.driver_id = d.driver_id),
+rounds AS (SELECT DISTINCT season, round FROM joined),
+totals AS (SELECT r.season, r.round, j.driver_id, j.driver_name, sum(j.points) AS total_points,
+    count(*) FILTER (WHERE j.is_win) AS number_of_wins
+  FROM rounds r JOIN joined j ON j.season = r.season AND j.round <= r.round GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER w AS place, lead(total_points) OVER w AS next_points, count(*) OVER (
+    PARTITION BY season, round, total_points, number_of_wins) AS level
+  FROM totals WINDOW w AS (PARTITION BY season, round ORDER BY total_points DESC NULLS LAST, number_of_wins DESC))
+SELECT season, round, driver_id, driver_name, total_points, CAST(number_of_wins AS BIGINT) AS number_of_wins,
+  CASE WHEN level > 1 THEN 0.0::DOUBLE ELSE total_points - next_points END AS lead_points
+FROM ranked WHERE place = 1"""

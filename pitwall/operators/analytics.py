@@ -26,9 +26,9 @@ def _season_totals(fact: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def rank_seasons(df: DataFrame, season: str = "season") -> DataFrame:
-    """Rank by points, then wins; ties share a rank, and unknown points come last."""
-    counted = with_rows_before(df, season, {"total_points": True, "number_of_wins": True})
+def rank_seasons(df: DataFrame, *within: str) -> DataFrame:
+    """Rank a season's entries by points, then wins; ties share a rank, and unknown points come last."""
+    counted = with_rows_before(df, ["season", *within], {"total_points": True, "number_of_wins": True})
     return counted.withColumn("standing", F.col("before") + 1)
 
 

@@ -45,18 +45,7 @@ class WarehouseState:
         """
         if self.bronze is None:
             return self.fact
-        frames = []
-        for name in ("results", "sprints"):
-            e = ENTITIES[name]
-            s = conform.require_keys(conform.to_silver_columns(self.bronze[name], e), e).select(
-                *e.key, "batch_id", "points", "finish_position")
-            w = Window.partitionBy(*e.key).orderBy(
-                F.col("batch_id").desc(), F.col("points").desc_nulls_last(),
-                F.col("finish_position").asc_nulls_last())
-            latest = s.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            frames.append(latest.select(*e.key, "points", "finish_position",
-                                        F.lit(e.session_type).alias("session_type")))
-        return model.session_flags(frames[0].unionByName(frames[1]))
+        return scoring_rows(self.bronze)
 
     def driver_standings(self) -> DataFrame:
         return analytics.driver_standings(self.scoring_fact(), self.gold["dim_drivers"])
@@ -103,6 +92,20 @@ def rebuild(
     return WarehouseState(bronze=bronze, silver=silver, gold=gold)
 
 
+def scoring_rows(bronze: dict[str, DataFrame], per_batch: bool = False) -> DataFrame:
+    """Key, points and flags of each session result: its latest row, or with ``per_batch`` that of every batch."""
+    frames = []
+    for name in ("results", "sprints"):
+        e = ENTITIES[name]
+        lines = conform.require_keys(conform.to_silver_columns(bronze[name], e), e).select(*e.key, "batch_id", "points", "finish_position")
+        best = [F.col("points").desc_nulls_last(), F.col("finish_position").asc_nulls_last()]
+        w = Window.partitionBy("batch_id", *e.key).orderBy(*best) if per_batch else Window.partitionBy(*e.key).orderBy(F.col("batch_id").desc(), *best)
+        kept = lines.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+        columns = [*e.key, "points", "finish_position", *(["batch_id"] if per_batch else [])]
+        frames.append(kept.select(*columns, F.lit(e.session_type).alias("session_type")))
+    return model.session_flags(frames[0].unionByName(frames[1]))
+
+
 def bronze_up_to(bronze: dict[str, DataFrame], as_of_batch: str) -> dict[str, DataFrame]:
     """Bronze restricted to batches with batch_id <= ``as_of_batch`` (as text)."""
     return {k: v.where(F.col("batch_id") <= F.lit(as_of_batch)) for k, v in bronze.items()}
