@@ -4,7 +4,7 @@ Ledger rows are ``(batch_id, status, created_timestamp, updated_timestamp)``
 with status ``in_progress`` or ``completed``.  Landed batches are discovered
 from a listing of the landing store (``path, size_bytes, ...``) with paths
 ``<root>/<batch_id>/<file>``: a batch is a folder directly under the root
-holding at least one non-empty file; files in the root itself are never
+holding at least one non-empty file, in subfolders too; files in the root itself are never
 batches.
 """
 
@@ -43,7 +43,7 @@ def listing_parts(listing: DataFrame) -> DataFrame:
     parts = F.split(F.col("path"), "/")
     return listing.select(
         "path", "size_bytes",
-        F.when(F.size(parts) == 3, parts.getItem(1)).alias("batch_id"),
+        F.when(F.size(parts) >= 3, parts.getItem(1)).alias("batch_id"),
         F.element_at(parts, -1).alias("file"),
     )
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.sources.entities import LINEAGE
+
 DIM_DRIVERS = ("driver_id", "driver_name", "date_of_birth", "nationality", "nationality_region")
 DIM_CONSTRUCTORS = ("constructor_id", "constructor_name", "nationality", "nationality_region")
 DIM_RACES = ("season", "round", "race_name", "race_date", "circuit_name", "locality", "country")
@@ -103,3 +105,11 @@ def fact_session_results(silver_results: DataFrame, silver_sprints: DataFrame, *
         silver_sprints.withColumn("session_type", F.lit("SPRINT"))
     )
     return session_flags(tagged).select(*FACT, *extra)
+
+
+def landed_sessions(results: DataFrame, sprints: DataFrame) -> DataFrame:
+    """Every landed result and sprint line as it came, with its session type and where its file lay in the landing store."""
+    lines = results.withColumn("session_type", F.lit("RACE")).unionByName(sprints.withColumn("session_type", F.lit("SPRINT")))
+    below = F.split_part("source_file", F.concat(F.lit("/"), "batch_id", F.lit("/")), F.lit(-1))
+    landed = [c for c in results.columns if c not in LINEAGE]
+    return lines.select("session_type", "batch_id", F.concat_ws("/", "batch_id", below).alias("landing_path"), *landed)

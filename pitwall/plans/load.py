@@ -19,8 +19,8 @@ an incremental refresh of each batch would, in dependency order:
 A load reads and writes rows of its own batches alone, so it costs what they
 cost.  ``full_refresh`` drops the rows that a greater batch has overruled.
 
-A step whose input failed is skipped, and the report says which steps
-failed.  ``incremental_refresh`` is the one-batch case.
+A step whose input failed is skipped.  The report says which steps failed, and
+the warehouse keeps it (``steps``).  ``incremental_refresh`` is the one-batch case.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.lookup import nationality_region
 from pitwall.operators import conform, merge, model
+from pitwall.plans.steps import record_steps
 from pitwall.plans.warehouse import Warehouse
 from pitwall.sources.entities import ENTITIES, Entity
 from pitwall.sources.files import read_landing_batch
@@ -47,6 +48,9 @@ GOLD_DEPENDS = {
 }
 
 
+COUNTS = ("input_rows", "null_key_rows", "duplicate_rows", "kept_rows")
+
+
 @dataclass
 class LoadReport:
     """What a load did: loaded and failed steps, and the cleaning counts per entity."""
@@ -54,13 +58,23 @@ class LoadReport:
     batches: list[str]
     bronze_ok: dict[str, list[str]] = field(default_factory=dict)
     failures: list[tuple[str, str, str]] = field(default_factory=list)  # (step, batch, error)
-    counts: dict[str, dict[str, int]] = field(default_factory=dict)
+    batch_counts: dict[tuple[str, str], dict[str, int]] = field(default_factory=dict)  # (entity, batch)
     seconds: dict[str, float] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
         return not self.failures
 
+    @property
+    def counts(self) -> dict[str, dict[str, int]]:
+        """The cleaning counts of each entity over all batches."""
+        total: dict[str, dict[str, int]] = {}
+        for (entity, _), counts in self.batch_counts.items():
+            own = total.setdefault(entity, dict.fromkeys(COUNTS, 0))
+            for name, n in counts.items():
+                own[name] += n
+        return total
+
     def fail(self, step: str, batch: str, err: BaseException | str) -> None:
         self.failures.append((step, batch, str(err) or type(err).__name__))
 
@@ -105,11 +119,11 @@ def conform_entity(
     store_batches(wh, "silver", e.name, kept, batches, now)
 
 
-def cleaning_counts(wh: Warehouse, e: Entity, batches: list[str]) -> dict[str, int]:
-    """Lines that the batches landed, and how many cleaning drops and keeps; reads key columns only."""
+def cleaning_counts(wh: Warehouse, e: Entity, batches: list[str]) -> dict[tuple[str, str], dict[str, int]]:
+    """Per batch, the lines that landed and how many cleaning drops and keeps; reads key columns only."""
     per_batch = conform.quality_counts(wh.read("bronze", e.name).where(F.col("batch_id").isin(batches)), e)
-    names = ("input_rows", "null_key_rows", "duplicate_rows", "kept_rows")
-    return per_batch.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).first().asDict()
+    found = {r.batch_id: {c: r[c] for c in COUNTS} for r in per_batch.collect()}
+    return {(e.name, b): found.get(b, dict.fromkeys(COUNTS, 0)) for b in batches}
 
 
 def store_batches(
@@ -129,6 +143,18 @@ def store_batches(
     wh.replace_partitions(layer, name, merge.upsert(prior, rows, key, False, now))
 
 
+def drop_unpaired_races(wh: Warehouse, paired: DataFrame) -> None:
+    """Remove stored race pairs whose (season, round) is not among ``paired``: their race or circuit is no longer known."""
+    stored, key = wh.stored("gold", "dim_races"), ["season", "round"]
+    batches = [r.batch_id for r in stored.join(paired, key, "left_anti").select("batch_id").distinct().collect()]
+    if not batches:
+        return
+    kept = wh.stage(stored.where(F.col("batch_id").isin(batches)).join(paired, key, "left_semi").select(*stored.columns), "paired_races")
+    wh.replace_partitions("gold", "dim_races", kept)
+    for batch in set(batches) - {r.batch_id for r in kept.select("batch_id").distinct().collect()}:
+        wh.clear_batch("gold", "dim_races", batch)
+
+
 def build_gold(
     wh: Warehouse, report: LoadReport, silver_ok: dict[str, list[str]], now: Column,
     races_scope: str = "batch", tables: tuple[str, ...] = tuple(GOLD_DEPENDS),
@@ -162,10 +188,11 @@ def build_gold(
             return
         try:
             if table == "dim_races" and races_scope == "affected":
-                touched = wh.stage(model.dim_races_touched(
-                    wh.read("silver", "races"), wh.read("silver", "circuits"), batches), "touched_races")
+                races, circuits = wh.read("silver", "races"), wh.read("silver", "circuits")
+                touched = wh.stage(model.dim_races_touched(races, circuits, batches), "touched_races")
                 stamps = [r[0] for r in touched.select("batch_id").distinct().collect()]
                 store_batches(wh, "gold", table, touched, stamps, now)
+                drop_unpaired_races(wh, model.dim_races_current(races, circuits))
             else:
                 store_batches(wh, "gold", table, source(table, batches), batches, now)
         except Exception as exc:
@@ -193,6 +220,7 @@ def load_batches(
     report = LoadReport(batches=batches)
     try:
         _load(wh, landing_root, report, parallelism, entities, races_scope)
+        record_steps(wh, report, entities)
     finally:
         wh.drop_staging()
     return report
@@ -218,8 +246,8 @@ def _load(
             return
         t0 = time.perf_counter()
         try:
+            report.batch_counts |= cleaning_counts(wh, e, ok)
             conform_entity(wh, e, ok, now)
-            report.counts[name] = cleaning_counts(wh, e, ok)
             report.seconds[f"silver.{name}"] = time.perf_counter() - t0
             silver_ok[name] = ok
         except Exception as exc:

@@ -57,13 +57,13 @@ def register_table(wh: Warehouse, schema: str, layer: str, name: str) -> str:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {full_name}")
     key = wh.version_key(layer, name)
     if key:
-        window = f"PARTITION BY {', '.join(key)} ORDER BY CAST(batch_id AS STRING) DESC"
-        shown = {"batch_id": "CAST(batch_id AS STRING) AS batch_id", "created_timestamp": "_created AS created_timestamp"}
+        # Read from the path, a batch id stays text; Spark would turn the folder names 09 and 10 into numbers.
+        batch = "url_decode(url_decode(regexp_extract(_metadata.file_path, '/batch_id=([^/]+)/', 1)))"
+        shown = {c: f"max_by({c}, _batch) AS {c}" for c in wh.columns(layer, name) if c not in key}
+        shown |= {"created_timestamp": "min(created_timestamp) AS created_timestamp"} | ({"batch_id": "max(_batch) AS batch_id"} if "batch_id" in shown else {})
         spark.sql(
-            f"CREATE VIEW {full_name} AS SELECT {', '.join(shown.get(c, c) for c in wh.columns(layer, name))} FROM ("
-            f"SELECT *, row_number() OVER ({window}) AS _rn, min(created_timestamp) OVER ({window} "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _created "
-            f"FROM parquet.`{wh.path(layer, name)}`) WHERE _rn = 1"
+            f"CREATE VIEW {full_name} AS SELECT {', '.join(shown.get(c, c) for c in wh.columns(layer, name))} "
+            f"FROM (SELECT *, {batch} AS _batch FROM parquet.`{wh.path(layer, name)}`) GROUP BY {', '.join(key)}"
         )
         return full_name
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wh.schema(layer, name).fields)
@@ -87,15 +87,15 @@ def register_gold(wh: Warehouse, namespace: str) -> None:
             register_table(wh, namespace, "gold", t)
 
 
-LAYERS = ("bronze", "silver", "gold", "control")
+LAYERS = ("landing", "bronze", "silver", "gold", "control")
 
 
 def create_layers(wh: Warehouse, namespace: str) -> list[str]:
     """Create one catalog schema per layer at the warehouse's layer folders.
 
     Schemas are ``<namespace>_<layer>``; every stored table of the layer is
-    registered, an empty ledger included if there was none.  Idempotent.  Returns
-    the registered table names.
+    registered, an empty ledger included if there was none.  A schema that exists is kept, with
+    its other tables.  Idempotent.  Returns the registered table names.
     """
     spark = wh.spark
     create_ledger(wh)
@@ -106,7 +106,8 @@ def create_layers(wh: Warehouse, namespace: str) -> list[str]:
         tables = (
             [("bronze", n) for n in ENTITIES] if layer == "bronze" else
             [("silver", n) for n in ENTITIES] if layer == "silver" else
-            [("gold", n) for n in GOLD_TABLES] if layer == "gold" else [("control", "batch_control")]
+            [("gold", n) for n in GOLD_TABLES] if layer == "gold" else
+            [("control", "batch_control")] if layer == "control" else []
         )
         for lyr, name in tables:
             if wh.exists(lyr, name):
@@ -114,6 +115,26 @@ def create_layers(wh: Warehouse, namespace: str) -> list[str]:
     return names
 
 
+def column_profile(wh: Warehouse, namespace: str) -> DataFrame:
+    """Every column of the tables registered under ``namespace``: its type, the table's rows and those with NULL in it.
+
+    Each table is read once, for all its columns.
+    """
+    spark, profiles = wh.spark, []
+    for layer in LAYERS:
+        for table in spark.catalog.listTables(f"{namespace}_{layer}"):
+            df = spark.table(f"{namespace}_{layer}.{table.name}")
+            counted = df.agg(F.count("*").alias("row_count"), *[F.count(c).alias(f"_{i}") for i, c in enumerate(df.columns)])
+            columns = [
+                F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), (F.col("row_count") - F.col(f"_{i}")).alias("null_rows"))
+                for i, f in enumerate(df.schema.fields)
+            ]
+            rows = counted.select("row_count", F.explode(F.array(*columns)).alias("c"))
+            profiles.append(rows.select(
+                F.lit(layer).alias("schema_name"), F.lit(table.name).alias("table_name"), "c.column_name", "c.data_type", "row_count", "c.null_rows"))
+    return reduce(lambda a, b: a.unionByName(b), profiles)
+
+
 def publish_standings_views(wh: Warehouse, namespace: str) -> DataFrame:
     """Create or replace vw_driver_standings and vw_constructor_standings in one namespace.
 

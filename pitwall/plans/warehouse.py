@@ -177,15 +177,19 @@ class Warehouse:
         The number of a batch stands for its text, so a query that needs no text column aggregates by hashing alone.
         After a full refresh there is nothing to compare.
         """
-        fs, _ = self._fs(self.path(layer, name))
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        folders = self._partitions(layer, name)
-        if all(fs.exists(hadoop(folder, SETTLED)) for folder in folders.values()):
+        batches = self.batches(layer, name)
+        if self.settled(layer, name) == batches:
             return df
-        order = self.spark.createDataFrame(list(enumerate(folders)), "_order int, batch_id string")
+        order = self.spark.createDataFrame(list(enumerate(batches)), "_order int, batch_id string")
         values = [F.max_by(c, "_order").alias(c) for c in df.columns if c not in key and c != "created_timestamp"]
         return df.join(F.broadcast(order), "batch_id").groupBy(*key).agg(*values, F.min("created_timestamp").alias("created_timestamp"))
 
+    def settled(self, layer: str, name: str) -> list[str]:
+        """The batches that :meth:`mark_settled` noted and no load has replaced since."""
+        fs, _ = self._fs(self.path(layer, name))
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return [b for b, folder in self._partitions(layer, name).items() if fs.exists(hadoop(folder, SETTLED))]
+
     def mark_settled(self, layer: str, name: str) -> None:
         """Note that a table's batches together hold every key once, as a full refresh leaves them.
 
@@ -209,6 +213,12 @@ class Warehouse:
         rows = self.stage(df.drop("batch_id"), f"bronze_{name}_{batch_id}")
         rows.write.mode("overwrite").parquet(f"{self.path('bronze', name)}/batch_id={batch_id}")
 
+    def clear_batch(self, layer: str, name: str, batch_id: str) -> None:
+        """Replace one stored batch of a table by no rows."""
+        if batch_id in self.batches(layer, name):
+            part = self.empty(layer, name).drop("batch_id")
+            part.write.mode("overwrite").parquet(f"{self.path(layer, name)}/batch_id={batch_id}")
+
     def _layout(self, df: DataFrame, part: str | None) -> DataFrame:
         """Rows grouped so each partition value is written by few tasks.
 

@@ -4,7 +4,8 @@ Each entity is read with its fixed schema: CSV with a header and columns
 bound by position, JSON lines, or one JSON document per file.  Strict
 entities read with ``FAILFAST`` so a malformed line fails the batch's load;
 circuits read permissively so an unparsable coordinate becomes NULL.  Files
-are picked by name pattern inside the batch folder, and the lineage columns
+are picked by name pattern in the batch folder and its subfolders, where some feeds
+move them once loaded; a file present in both counts once.  The lineage columns
 ``ingestion_timestamp``, ``source_file`` and ``batch_id`` are added.
 """
 
@@ -12,9 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.sources.entities import ENTITIES, Entity
 
@@ -35,24 +38,30 @@ def read_landing_batch(
     entity: Entity | str,
     batch_id: str,
     load_time: dt.datetime | Column | None = None,
+    rejects: str | None = None,
 ) -> DataFrame:
-    """Bronze rows of one batch of one entity, lazily; strict parse errors surface on action."""
+    """Bronze rows of one batch of one entity, lazily; strict parse errors surface on action.
+
+    With ``rejects`` no line fails the read: a column of that name holds the text of a malformed line, else NULL.
+    """
     e = ENTITIES[entity] if isinstance(entity, str) else entity
     folder = _batch_dir(landing_root, batch_id)
-    reader = (
-        spark.read.schema(e.schema)
-        .option("mode", "FAILFAST" if e.strict else "PERMISSIVE")
-        .option("pathGlobFilter", e.file_glob)
-    )
+    schema = e.schema if rejects is None else T.StructType([*e.schema.fields, T.StructField(rejects, T.StringType())])
+    options = {
+        "mode": "FAILFAST" if e.strict and rejects is None else "PERMISSIVE", "pathGlobFilter": e.file_glob,
+        "recursiveFileLookup": True, "columnNameOfCorruptRecord": rejects or "_corrupt_record",
+    }
     if e.file_format == "csv":
-        reader = (
-            reader.option("header", True).option("dateFormat", "yyyy-MM-dd")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        )
-        df = reader.csv(folder)
+        options |= {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     else:
-        df = reader.option("multiLine", e.multiline).json(folder)
-    if not df.inputFiles() and not e.optional_file:
+        options |= {"multiLine": e.multiline}
+    reader = spark.read.format(e.file_format).schema(schema).options(**options)
+    df = reader.load(folder)
+    found = df.inputFiles()
+    once = list({path.rsplit("/", 1)[1]: path for path in sorted(found, key=lambda p: (-p.count("/"), p))}.values())
+    if len(once) < len(found):
+        df = reader.load([unquote(path) for path in once])
+    if not found and not e.optional_file:
         raise MissingLandingFile(f"no {e.file_glob} file in {folder}")
     if isinstance(load_time, dt.datetime):
         now = F.lit(load_time).cast("timestamp")
@@ -65,6 +74,7 @@ def read_landing_batch(
         now.alias("ingestion_timestamp"),
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(batch_id).alias("batch_id"),
+        *([] if rejects is None else [rejects]),
     )
 
 

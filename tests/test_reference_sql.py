@@ -18,7 +18,7 @@ CASES = [
         "session_counts_by_type", "dominant_drivers", "season_driver_table",
         "season_constructor_table", "season_options", "points_by_driver", "points_by_constructor",
         "wins_share_by_driver", "wins_share_by_constructor", "championships_by_driver",
-        "greatness_by_driver", "fact_history", "teammate_duels", "circuit_record_winners",
+        "greatness_by_driver", "fact_history", "teammate_duels", "circuit_record_winners", "title_race",
     )
 ] + [
     (quality, quality_sql, n) for n in (
