@@ -8,10 +8,13 @@ candidate; Myers' bit-parallel distance then decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import ahocorasick
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm.shared import read_table
@@ -65,21 +68,50 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, max_error: float =
     scan, so the searcher sent to the tasks has a bounded size.
     """
     schema = "doc_id long, item_id long, distance int, end_char int"
-    found = None
-    block: dict[str, list[int]] = {}
-    size = 0
+    scans = [documents.select("doc_id", "text").mapInPandas(_scanner(items, max_error), schema) for items in _blocks(benchmark)]
+    return reduce(DataFrame.unionByName, scans)
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, max_error: float = 0.05) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` repeats no benchmark item, all columns as they are.
+
+    Rows are judged by their text alone, so ids may be missing or shared.  Null and blank texts stay.
+    """
+
+    def keep(scan) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.RecordBatch] = []
 
-    def scan_for(items: dict[str, list[int]]) -> DataFrame:
-        return documents.select("doc_id", "text").mapInPandas(_scanner(items, max_error), schema)
+            def texts() -> Iterator[pd.DataFrame]:
+                for batch in batches:
+                    held.append(batch)
+                    yield pd.DataFrame({"doc_id": np.arange(batch.num_rows), "text": batch.column("text").to_pylist()})
 
+            for found in scan(texts()):
+                batch = held.pop()
+                yield batch.filter(pa.array(~np.isin(np.arange(batch.num_rows), found["doc_id"].to_numpy(np.int64))))
+
+        return run
+
+    for items in _blocks(benchmark):
+        if items:
+            documents = documents.mapInArrow(keep(_scanner(items, max_error)), documents.schema)
+    return documents
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[dict[str, list[int]]]:
+    """The benchmark's texts and the items that have them, in blocks of bounded size; one empty block if there is none."""
+    block: dict[str, list[int]] = {}
+    size = blocks = 0
     for row in benchmark.where("item_id is not null").select("item_id", "text").toLocalIterator():
         if item := normalise(row.text):
             block.setdefault(item, []).append(row.item_id)
             size += len(item)
         if size >= BLOCK_CHARS:
-            found = scan_for(block) if found is None else found.unionByName(scan_for(block))
-            block, size = {}, 0
-    return scan_for(block) if found is None else found.unionByName(scan_for(block)) if block else found
+            yield block
+            block, size, blocks = {}, 0, blocks + 1
+    if block or not blocks:
+        yield block
 
 
 def _scanner(items: dict[str, list[int]], max_error: float):

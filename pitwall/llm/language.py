@@ -9,12 +9,12 @@ so memory does not grow with a text's length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ STEPS = 250
 #: Windows that are labelled together.
 BLOCK = 2048
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def windows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -10,8 +10,8 @@ pages whose parts are known because :func:`example_page` puts them together.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -58,6 +58,14 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
+def _closed(html: str) -> str:
+    """``html`` with every tag or comment that never ends as text; the parser would look for its end again and again."""
+    for start, end in (("<!--", "-->"), ("<", ">")):
+        last = html.rfind(end) + 1
+        html = html[:last] + html[last:].replace(start, start.replace("<", "&lt;"))
+    return html
+
+
 class Page(HTMLParser):
     """Block elements of a page in order, and its text by block (node, pieces)."""
 
@@ -68,7 +76,8 @@ class Page(HTMLParser):
         self.open: list[tuple[str, int]] = [("html", 0)]
         self.silent = self.links = self.seen = 0
         self.fresh = True
-        self.feed(html)
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.feed(_closed(html))
         self.close()
 
     def _pop_to(self, depth: int) -> None:
@@ -76,14 +85,17 @@ class Page(HTMLParser):
             self.silent -= tag in SILENT
             self.links -= tag == "a"
             self.fresh |= tag not in INLINE
+            self.depths[tag].pop()
         del self.open[depth:]
 
+    def _innermost(self, names: Iterable[str]) -> int:
+        """Depth of the innermost open element of these names; 0 if none is open."""
+        return max((self.depths[name][-1] for name in names if self.depths.get(name)), default=0)
+
     def _end_open(self, names: frozenset[str], borders: frozenset[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in names:
-                return self._pop_to(depth)
-            if self.open[depth][0] in borders:
-                return None
+        depth = self._innermost(names)
+        if depth > self._innermost(borders):
+            self._pop_to(depth)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         node = self.open[-1][1]
@@ -91,7 +103,7 @@ class Page(HTMLParser):
         if tag in VOID:
             if tag == "hr":
                 self.fresh = True
-            elif not self.fresh:
+            elif tag == "br" and not self.fresh:
                 self.blocks[-1][1].append(" ")
             return
         if tag == "body":  # a head that was never closed ends here
@@ -108,12 +120,12 @@ class Page(HTMLParser):
             node = len(self.nodes) - 1
         self.silent += tag in SILENT
         self.links += tag == "a"
+        self.depths[tag].append(len(self.open))
         self.open.append((tag, node))
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                return self._pop_to(depth)
+        if depth := self._innermost((tag,)):
+            self._pop_to(depth)
 
     def handle_data(self, data: str) -> None:
         if self.silent:

@@ -34,6 +34,8 @@ PATTERNS = {
 _GROUP = r"\d++(?![A-Za-z_]|\.\d|-(?!\d))"
 PATTERNS["card"] = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -](?!{'|'.join(PATTERNS[k] for k in ('date', 'ssn', 'phone'))}){_GROUP})*+"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Only texts with one of these can hold a match; some secrets have no digit.
+HINT = r"[0-9@]|AKIA|gh[pousr]_|[a-f]{32}"
 ROUNDS = 8
 
 
@@ -186,7 +188,7 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     swapped = F.transform(found, lambda v: pseudonym(v, key))
-    work = documents.withColumn("n_replaced", F.when(F.col("text").rlike(r"[0-9@]"), swapped))
+    work = documents.withColumn("n_replaced", F.when(F.col("text").rlike(HINT), swapped))
     changed = F.aggregate("n_replaced", F.lit(0), lambda n, x: n + x["count"])
     text = F.array_join(
         F.zip_with(F.split("text", ANY, -1), "n_replaced", lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit("")))), ""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -214,6 +216,42 @@ def test_contamination_survives_edits(spark):
     assert {(r.doc_id, r.item_id): r.distance for r in found} == {(0, 0): 3, (4, 1): 0}
 
 
+def test_removal_of_contaminated_rows_needs_no_id(spark, tmp_path):
+    item, clean, other = prose(30), prose(60), prose(60)
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{clean} {item}", None), (None, clean, 5), (7, item.upper(), 2**60 + 1), (7, other, 2**60 + 1), (8, None, None), (8, "", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.schema == docs.schema and sorted(map(str, map(tuple, kept.collect()))) == sorted(str(r) for i, r in enumerate(rows) if i not in (0, 2))
+    assert corpus_pipeline.drop_contaminated(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_secrets_without_a_digit_are_replaced(spark):
+    # The keys are invented for the test.
+    secrets = ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "abcdefghij" * 3 + "abcdef", "abcdef" * 5 + "ab"]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame([(i, f"key {x} end") for i, x in enumerate(secrets)], "doc_id long, text string"), "k").collect()
+    assert all(r.n_replaced == 1 and secrets[r.doc_id] not in r.text for r in rows)
+
+
+def test_signs_are_no_letters(spark):
+    model = language.ByteGru.train(["der hund", "the dog"], ["de", "en"])
+    found = language.with_language(spark.createDataFrame([(0, "½ ² Ⅷ 5"), (1, "ª"), (2, "漢")], "doc_id long, text string"), model)
+    assert [r.lang_pred == "und" for r in found.orderBy("doc_id").collect()] == [True, False, False]
+
+
+@pytest.mark.parametrize("unit", ["<div>", "<!--", "<a ", "<p", "<li>", "</x>", "<?"])
+def test_hostile_pages_take_linear_time(unit):
+    """A megabyte of one piece of markup, which a search for its end from every place would never finish."""
+    began = time.perf_counter()
+    main_text.Page("<article><p>kept</p>" + unit * (1_000_000 // len(unit)))
+    assert time.perf_counter() - began < 30
+
+
+def test_only_line_breaks_part_words():
+    found = main_text.extract(["<article><p>" + "Super<wbr>long words here, and more of them.<br>Next one. " * 9 + "</article>"], main_text.trained_trees())[0]
+    assert found.startswith("Superlong words here, and more of them. Next one.")
+
+
 def test_url_rules_and_models(spark):
     good = [(i, f"https://a{i}.example.org/en/2{i}") for i in range(60)]
     bad = [(100 + i, f"https://b{i}.example.com/de/{i}") for i in range(60)]
@@ -297,6 +335,7 @@ def test_tables_are_as_many_as_one_by_one():
     lambda t: main_text.with_main_text(t.selectExpr("doc_id page_id", "text url", "text html")), lambda t: url_filter.judge(t.selectExpr("doc_id page_id", "text url")),
     lambda t: embeddings.near_duplicates(t.selectExpr("doc_id vec_id", "array(1f) embedding")),
     lambda t: decontaminate.contaminated(t, t.selectExpr("doc_id item_id", "text")),
+    lambda t: piece_sampling.encode(t, F.col("doc_id"), piece_sampling.read_model()),
 ])
 def test_empty_tables(spark, run):
     assert run(spark.createDataFrame([], TEXT)).count() == 0
