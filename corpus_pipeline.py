@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before it kept, and its result is
 written to the shared folder before the next one reads it.  All but the last
-return the columns of ``documents``.
+return the columns of ``documents``.  Every stage takes rows as they come: a ``doc_id`` may be
+missing or shared, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import decontaminate, language, piece_sampling, pseudonyms, simhash
-from pitwall.llm.shared import cut_lineage, read_table, shared_folder
+from pitwall.llm.shared import cut_lineage, delete_folder, read_table, shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language is recognised, under the recognised language."""
+    """Keep the documents whose language is recognised, under the recognised language; a text without a letter goes."""
     model = language.fit(read_table(spark, sf_dir, "documents"))
     found = language.with_language(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
@@ -37,18 +38,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that repeat no benchmark item."""
-    leaks = decontaminate.contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep the documents that repeat no benchmark item; a null text repeats none."""
+    return decontaminate.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by pseudonyms."""
+    """Replace personal data in the texts by pseudonyms; a null text stays null."""
     return pseudonyms.pseudonymise(docs, key="trial key").withColumn("n_chars", F.char_length("text")).select(docs.columns)
 
 
 def segment_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The texts as sampled vocabulary pieces."""
+    """The texts as sampled vocabulary pieces; a null text has none."""
     return piece_sampling.encode(docs, F.col("doc_id"), piece_sampling.read_model())
 
 
@@ -68,4 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            delete_folder(spark, f"{folder}/{number - 1}")
     return docs
