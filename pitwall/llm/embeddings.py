@@ -1,6 +1,6 @@
 """Near-duplicate vectors by cosine, found on a robust-pruned neighbour graph.
 
-Vectors go to the shards of all cluster centres nearly as close as their own.
+Vectors go to the shards of their few nearest cluster centres.
 Every shard builds a flat graph of its members; the adjacency lists of all shards
 are united per vector.  Each vector then searches its own cluster's shard from
 the medoid: greedily until it stands among its nearest, then on through every
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.shared import components, cut_lineage, read_table
 
-#: Vectors that one search task holds, and vectors sampled to fit the cluster centres.
+#: Vectors that half fill a search task, vectors per cluster centre, and vectors sampled to fit the centres.
 BLOCK_ROWS = 6_000
+CENTRE_ROWS = 1_500
 SAMPLE_ROWS = 20_000
-#: A vector joins the shards of all centres whose cosine is this close to its own centre's.
-OVERLAP = 0.2
+#: Centres whose shards a vector joins: its own and the next nearest, however many there are.
+NEAREST = 3
 #: Neighbours kept per vector and shard, pruning slack, and vectors a search keeps in view.
 DEGREE, SLACK, VIEW = 16, 1.2, 24
 
@@ -199,15 +200,15 @@ def _links(classes: DataFrame, threshold: float) -> DataFrame:
     total = classes.count()
     sample = classes if total <= SAMPLE_ROWS else classes.sample(SAMPLE_ROWS / total, seed=11)
     known = [r[0] for r in sample.select("embedding").collect()]
-    centres = fit_centres(unit_rows(known), -(-total // BLOCK_ROWS)) if known else np.zeros((1, 1))
+    centres = fit_centres(unit_rows(known), min(-(-total // CENTRE_ROWS), -(-len(known) // 10))) if known else np.zeros((1, 1))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 cosine = unit_rows(batch["embedding"]) @ centres.T
-                row, shard = np.nonzero(cosine >= cosine.max(axis=1, keepdims=True) - OVERLAP)
-                out = batch.iloc[row].reset_index(drop=True)
-                yield out.assign(shard=shard, home=shard == cosine.argmax(axis=1)[row])
+                shard = np.argsort(-cosine, axis=1, kind="stable")[:, :NEAREST]
+                out = batch.iloc[np.repeat(np.arange(len(batch)), shard.shape[1])].reset_index(drop=True)
+                yield out.assign(shard=shard.ravel(), home=np.tile(np.arange(shard.shape[1]) == 0, len(batch)))
 
     dealt = cut_lineage(
         classes.mapInPandas(assign, "embedding array<float>, rep long, size long, shard int, home boolean")
@@ -263,8 +264,9 @@ def _links(classes: DataFrame, threshold: float) -> DataFrame:
 
 def audit_recall(embeddings: DataFrame, found: DataFrame, threshold: float = 0.9, queries: int = 200) -> float:
     """Share of the links of ``queries`` vectors, chosen by hash, that ``found`` counts; by brute force over all rows."""
-    asked = embeddings.join(found.where("n_links > 0").select("vec_id"), "vec_id").orderBy(F.xxhash64("vec_id"))
-    asked = asked.select("vec_id", "embedding").limit(queries).toPandas()
+    asked = embeddings.where("vec_id is not null").orderBy(F.xxhash64("vec_id"), "vec_id").select("vec_id", "embedding").limit(queries).toPandas()
+    sound = [x is not None and len(x) > 0 and np.isfinite(np.asarray(x, float)).all() and np.any(x) for x in asked["embedding"]]
+    asked = asked[sound]
     if not len(asked):
         return 1.0
     target = unit_rows(asked["embedding"])
