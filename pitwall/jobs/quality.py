@@ -80,3 +80,8 @@ def races_missing_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.races_missing_circuit(
         wh.silver["races"], wh.silver["circuits"], wh.gold["dim_races"]
     )
+
+
+def audit_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions whose loaded classification contradicts itself, by broken rule."""
+    return quality.audit_classifications(warehouse_from_tables(spark, tables_dir).scoring_fact())

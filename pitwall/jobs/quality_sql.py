@@ -117,3 +117,18 @@ SELECT r.season, r.round, r.circuit_id,
        ELSE 'unknown_circuit' END AS reason
 FROM silver_races r
 WHERE NOT EXISTS (SELECT 1 FROM dim_races d WHERE d.season = r.season AND d.round = r.round)"""
+
+# The plain way: every position up to the last one, and every row against every other of its session.
+AUDIT_CLASSIFICATIONS_SQL = WAREHOUSE_CTES + """,
+lengths AS (SELECT season, round, session_type, max(finish_position) AS last FROM fact GROUP BY ALL),
+numbers AS (SELECT season, round, session_type, unnest(range(1, last + 1)) AS p FROM lengths),
+missing AS (SELECT n.season, n.round, n.session_type FROM numbers n ANTI JOIN fact f ON f.season = n.season AND f.round = n.round
+  AND f.session_type = n.session_type AND f.finish_position = n.p),
+shared AS (SELECT season, round, session_type FROM fact WHERE finish_position IS NOT NULL
+  GROUP BY season, round, session_type, finish_position HAVING count(*) > 1),
+repeated AS (SELECT season, round, session_type FROM fact GROUP BY season, round, session_type, driver_id HAVING count(*) > 1),
+unordered AS (SELECT season, round, session_type FROM fact f WHERE EXISTS (SELECT 1 FROM fact g WHERE g.season = f.season
+  AND g.round = f.round AND g.session_type = f.session_type AND g.finish_position < f.finish_position AND g.points < f.points)),
+findings AS (SELECT *, 'missing_position' AS rule FROM missing UNION ALL SELECT *, 'shared_position' FROM shared
+  UNION ALL SELECT *, 'repeated_driver' FROM repeated UNION ALL SELECT *, 'points_order' FROM unordered)
+SELECT season, round, session_type, rule, count(*) AS findings FROM findings GROUP BY ALL"""

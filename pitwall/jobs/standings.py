@@ -169,3 +169,8 @@ def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.standings_history(
         scoring_rows(bronze, per_batch=True), conform.clean_batches(bronze["drivers"], "drivers"),
         batches[0].unionByName(batches[1]).unionByName(batches[2]))
+
+
+def constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retirements of each constructor per season, and what stopped its cars most."""
+    return analytics.constructor_reliability(warehouse_from_tables(spark, tables_dir).fact)

@@ -151,3 +151,12 @@ ranked AS (SELECT *, rank() OVER w AS place, lead(total_points) OVER w AS next_p
 SELECT season, round, driver_id, driver_name, total_points, CAST(number_of_wins AS BIGINT) AS number_of_wins,
   CASE WHEN level > 1 THEN 0.0::DOUBLE ELSE total_points - next_points END AS lead_points
 FROM ranked WHERE place = 1"""
+
+CONSTRUCTOR_RELIABILITY_SQL = WAREHOUSE_CTES + """,
+cars AS (SELECT season, constructor_id, coalesce(finish_position_text = 'R', false) AS retired,
+  nullif(trim(lower(status), ' '), '') AS cause FROM fact),
+causes AS (SELECT season, constructor_id, cause, count(*) AS n FROM cars WHERE retired AND cause IS NOT NULL GROUP BY ALL),
+main AS (SELECT * FROM causes QUALIFY row_number() OVER (PARTITION BY season, constructor_id ORDER BY n DESC, cause) = 1),
+totals AS (SELECT season, constructor_id, count(*) AS entries, count(*) FILTER (WHERE retired) AS retirements FROM cars GROUP BY ALL)
+SELECT t.*, t.retirements / t.entries AS retirement_share, m.cause AS main_cause, coalesce(m.n, 0) AS main_cause_retirements
+FROM totals t LEFT JOIN main m ON t.season = m.season AND t.constructor_id = m.constructor_id"""

@@ -182,6 +182,23 @@ def circuit_record_winners(
     )
 
 
+def constructor_reliability(fact: DataFrame) -> DataFrame:
+    """How often each constructor's cars retired in a season, and the status that stopped them most.
+
+    A blank or unknown status is a retirement without a cause; equally frequent causes give the first by text.
+    """
+    retired = F.coalesce(F.col("finish_position_text") == "R", F.lit(False))
+    cause = F.when(retired, F.nullif(F.trim(F.lower("status")), F.lit("")))
+    counts = fact.groupBy("season", "constructor_id", retired.alias("retired"), cause.alias("cause")).agg(F.count("*").alias("n"))
+    main = F.min(F.when(F.col("cause").isNotNull(), F.struct((-F.col("n")).alias("n"), "cause")))
+    found = counts.groupBy("season", "constructor_id").agg(
+        F.sum("n").alias("entries"), F.sum(F.when(F.col("retired"), F.col("n")).otherwise(0)).alias("retirements"), main.alias("main"))
+    return found.select(
+        "season", "constructor_id", "entries", "retirements", (F.col("retirements") / F.col("entries")).alias("retirement_share"),
+        F.col("main.cause").alias("main_cause"), F.coalesce(-F.col("main.n"), F.lit(0)).cast("bigint").alias("main_cause_retirements"),
+    )
+
+
 # Dashboard queries -----------------------------------------------------------
 
 DEFAULT_SEASON = 2025

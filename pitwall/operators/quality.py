@@ -184,3 +184,31 @@ def races_missing_circuit(
             .otherwise(F.lit("not_paired")).alias("reason"),
         )
     )
+
+
+def audit_classifications(fact: DataFrame) -> DataFrame:
+    """Sessions whose classification contradicts itself: one row per session and broken rule, with the number of findings.
+
+    ``missing_position``: numbers from 1 to the last position that nobody holds.  ``shared_position``: positions
+    that several rows hold.  ``repeated_driver``: drivers with several rows.  ``points_order``: rows with more
+    points than one placed better.  Rows without a position count for repeated drivers only.
+    """
+    session = ["season", "round", "session_type"]
+    placed, position = F.col("finish_position").isNotNull(), Window.partitionBy(*session, "finish_position")
+    driver = Window.partitionBy(*session, "driver_id")
+    better = Window.partitionBy(*session).orderBy("finish_position").rangeBetween(Window.unboundedPreceding, -1)
+    # All windows share the session's shuffle; the first row of a position or driver speaks for it.
+    rows = fact.select(*session, "finish_position", "driver_id", "points").select(
+        *session, "finish_position",
+        (placed & (F.row_number().over(position.orderBy("driver_id")) == 1)).alias("held"), F.count("*").over(position).alias("holders"),
+        (F.row_number().over(driver.orderBy("finish_position")) == 1).alias("first"), F.count("*").over(driver).alias("starts"),
+        (placed & (F.col("points") > F.min(F.when(placed, F.col("points"))).over(better))).alias("above"),
+    )
+    found = rows.groupBy(*session).agg(
+        (F.greatest(F.max("finish_position"), F.lit(0)) - F.count_if(F.col("held") & (F.col("finish_position") >= 1))).alias("missing_position"),
+        F.count_if(F.col("held") & (F.col("holders") > 1)).alias("shared_position"),
+        F.count_if(F.col("first") & (F.col("starts") > 1)).alias("repeated_driver"), F.count_if("above").alias("points_order"),
+    )
+    rules = ("missing_position", "shared_position", "repeated_driver", "points_order")
+    broken = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("findings")) for r in rules]))
+    return found.select(*session, broken.alias("b")).select(*session, "b.rule", "b.findings").where("findings > 0")

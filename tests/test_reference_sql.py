@@ -19,13 +19,14 @@ CASES = [
         "season_constructor_table", "season_options", "points_by_driver", "points_by_constructor",
         "wins_share_by_driver", "wins_share_by_constructor", "championships_by_driver",
         "greatness_by_driver", "fact_history", "teammate_duels", "circuit_record_winners", "title_race",
+        "constructor_reliability",
     )
 ] + [
     (quality, quality_sql, n) for n in (
         "batch_quality_report", "null_key_counts", "duplicate_counts", "rows_per_season",
         "cross_batch_keys", "late_season_rows", "batch_change_summary", "rejected_session_rows",
         "race_file_validation", "circuit_parse_report", "unmapped_nationalities",
-        "orphan_session_results", "races_missing_circuit",
+        "orphan_session_results", "races_missing_circuit", "audit_classifications",
     )
 ] + [
     (ledger, ledger_sql, n) for n in (

@@ -55,3 +55,18 @@ def test_history_equals_the_standings_after_each_batch(spark, sf0001):
     for batch in ("2024-01-01", "2025-06-01"):
         state = standings.standings_as_of_batch(spark, sf0001, batch).select(*history[0].__fields__)
         assert sorted(map(str, state.collect())) == sorted(str(r) for r in history if r.as_of_batch == batch)
+
+
+def test_retirements_and_contradictions_of_a_small_season(spark):
+    from pitwall.operators.analytics import constructor_reliability
+    from pitwall.operators.quality import audit_classifications
+    rows = [
+        ("x", "a", 1, 25.0, "1", "Finished"), ("x", "b", 1, 18.0, "1", None), ("x", "b", 4, 19.0, "R", " Gearbox "), ("x", "c", None, 99.0, "R", "engine"),
+        ("x", "d", None, None, "R", " "), ("y", "e", 6, None, "r", "Engine"),
+    ]
+    fact = spark.createDataFrame([(2024, 1, "RACE", *r) for r in rows], "season int, round int, session_type string, constructor_id string, driver_id string, finish_position int, points double, finish_position_text string, status string")
+    found = {tuple(r)[1:] for r in constructor_reliability(fact).collect()}
+    assert found == {("x", 5, 3, 0.6, "engine", 1), ("y", 1, 0, 0.0, None, 0)}
+    # Positions 2, 3 and 5 are free, two rows hold position 1, b has two rows, and b's 19 points at 4 exceed 18 at 1.
+    assert {(r.rule, r.findings) for r in audit_classifications(fact).collect()} == {
+        ("missing_position", 3), ("shared_position", 1), ("repeated_driver", 1), ("points_order", 1)}
