@@ -32,7 +32,7 @@ def landing_stream(spark: SparkSession, landing_root: str, entity: Entity = RESU
         *entity.landing_columns,
         F.current_timestamp().alias("ingestion_timestamp"),
         path.alias("source_file"),
-        F.regexp_extract(path, rf"/{_root_name(landing_root)}/([^/]+)/[^/]+$", 1).alias("batch_id"),
+        F.regexp_extract(path, rf"/\Q{_root_name(landing_root)}\E/([^/]+)/[^/]+$", 1).alias("batch_id"),
     )
 
 
