@@ -33,7 +33,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.lookup import nationality_region
 from pitwall.operators import conform, merge, model
 from pitwall.plans.steps import record_steps
 from pitwall.plans.warehouse import Warehouse
@@ -165,7 +164,7 @@ def build_gold(
     ``"affected"`` refreshes every pair whose race or circuit the load changed
     from the full silver tables.
     """
-    lookup = nationality_region(wh.spark)
+    lookup = wh.regions()
     wh.overwrite("gold", "ref_nationality_region", lookup, staged=False)
 
     def source(table: str, batches: list[str]) -> DataFrame:
@@ -280,7 +279,6 @@ def full_refresh(wh: Warehouse, parallelism: int = 6) -> None:
     read themselves, so no staging copy is needed), and gold is built from the
     written silver.  The ledger is not touched.
     """
-    spark = wh.spark
     now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     names = [n for n in ENTITIES if wh.exists("bronze", n)]
 
@@ -293,7 +291,7 @@ def full_refresh(wh: Warehouse, parallelism: int = 6) -> None:
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(write_silver, names))
 
-    lookup = nationality_region(spark)
+    lookup = wh.regions()
     silver = {n: wh.stored("silver", n) for n in names}
     gold: dict[str, DataFrame] = {"ref_nationality_region": lookup}
     if {"races", "circuits"} <= set(silver):

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions.lookup import LOOKUP_SCHEMA, nationality_region
 from pitwall.operators.model import DIM_CONSTRUCTORS, DIM_DRIVERS, DIM_RACES, FACT, FACT_KEY
 from pitwall.sources.entities import AUDIT, ENTITIES, bronze_schema
 
@@ -156,11 +157,24 @@ class Warehouse:
         A key counts as created when its first stored row was, and as updated
         when the greatest batch that holds it was last loaded.
         """
+        return self.current(layer, name).select(*self.columns(layer, name))
+
+    def current(self, layer: str, name: str) -> DataFrame:
+        """The rows of :meth:`read`, each with the batch that gave it."""
         df = self.stored(layer, name)
         key = self.version_key(layer, name)
-        if key:
-            df = self._latest(df, key, layer, name)
-        return df.select(*self.columns(layer, name))
+        return self._latest(df, key, layer, name) if key else df
+
+    def region_edits(self) -> DataFrame:
+        """What was changed in the curated nationality lookup of this warehouse."""
+        if not self.exists("control", "region_edits"):
+            return self.spark.createDataFrame([], LOOKUP_SCHEMA)
+        return self.spark.read.schema(LOOKUP_SCHEMA).parquet(self.path("control", "region_edits"))
+
+    def regions(self) -> DataFrame:
+        """The nationality lookup that loads use: the curated one with this warehouse's edits."""
+        edits = self.region_edits()
+        return edits.unionByName(nationality_region(self.spark).join(edits, "nationality", "left_anti"))
 
     def _partitions(self, layer: str, name: str) -> dict[str, object]:
         """The folder of every batch that a table stores, by batch id as text and in its order."""
@@ -190,15 +204,16 @@ class Warehouse:
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         return [b for b, folder in self._partitions(layer, name).items() if fs.exists(hadoop(folder, SETTLED))]
 
-    def mark_settled(self, layer: str, name: str) -> None:
-        """Note that a table's batches together hold every key once, as a full refresh leaves them.
+    def mark_settled(self, layer: str, name: str, batches: list[str] | None = None) -> None:
+        """Note that a table's batches, or those named, together hold every key once, as a full refresh leaves them.
 
         A later load replaces its batch's folder, note included.
         """
         fs, _ = self._fs(self.path(layer, name))
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        for folder in self._partitions(layer, name).values():
-            fs.create(hadoop(folder, SETTLED), True).close()
+        for batch, folder in self._partitions(layer, name).items():
+            if batches is None or batch in batches:
+                fs.create(hadoop(folder, SETTLED), True).close()
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -270,6 +285,16 @@ class Warehouse:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(layer, name)))
 
+    def amend(self, layer: str, name: str, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows with the same key and batch; only their batches are rewritten."""
+        rows = self.stage(rows.select(*self.stored_columns(layer, name)), f"amended_{name}")
+        batches = [r.batch_id for r in rows.select("batch_id").distinct().collect()]
+        if batches:
+            settled = [b for b in self.settled(layer, name) if b in batches]
+            others = self.stored_batches(layer, name, batches).join(rows, [*self.version_key(layer, name), "batch_id"], "left_anti")
+            self.replace_partitions(layer, name, others.unionByName(rows))
+            self.mark_settled(layer, name, settled)
+
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         df.select(*self.columns(layer, name)).write.mode("append").parquet(self.path(layer, name))
 
