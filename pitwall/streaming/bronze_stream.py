@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.sources.entities import RESULTS, Entity, bronze_schema
+from pitwall.sources.files import file_pattern, source_file
 
 
 def _root_name(landing_root: str) -> str:
@@ -23,7 +24,7 @@ def landing_stream(spark: SparkSession, landing_root: str, entity: Entity = RESU
     raw = (
         spark.readStream.schema(entity.schema)
         .option("mode", "FAILFAST")
-        .option("pathGlobFilter", entity.file_glob)
+        .option("pathGlobFilter", file_pattern(entity))
         .option("multiLine", entity.multiline)
         .json(f"{landing_root.rstrip('/')}/*/")
     )
@@ -31,7 +32,7 @@ def landing_stream(spark: SparkSession, landing_root: str, entity: Entity = RESU
     return raw.select(
         *entity.landing_columns,
         F.current_timestamp().alias("ingestion_timestamp"),
-        path.alias("source_file"),
+        source_file().alias("source_file"),
         F.regexp_extract(path, rf"/\Q{_root_name(landing_root)}\E/([^/]+)/[^/]+$", 1).alias("batch_id"),
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -84,3 +85,14 @@ def test_failed_batch_fails_only_its_steps(spark, tmp_path):
     failed = {step for step, _, _ in rep.failures}
     assert failed == {"bronze.races", "silver.races", "gold.dim_races"}
     assert wh.read("gold", "fact_session_results").count() == 10
+
+
+def test_compressed_files_read_like_plain_ones(spark, tmp_path):
+    line = '{"constructorId": "c1", "name": "C", "nationality": "n", "url": "u"}\n'
+    folder = os.path.join(_root(tmp_path, {}), "2025-03-01")
+    for name in ("constructors.json.gz", "results_00000.json.gz"):
+        with gzip.open(os.path.join(folder, name), "wt", encoding="utf-8") as f:
+            f.write(line)
+    for entity, name in (("constructors", "constructors.json"), ("results", "results_00000.json")):
+        rows = read_landing_batch(spark, str(tmp_path / "files"), entity, "2025-03-01").collect()
+        assert [(r.constructorId, r.source_file.rsplit("/", 2)[1:]) for r in rows] == [("c1", ["2025-03-01", name])]
