@@ -29,6 +29,13 @@ def test_leaders_of_a_small_season(spark):
     ]
 
 
+def test_only_the_best_totals_of_a_block_are_shuffled(spark):
+    drivers = spark.createDataFrame([("a", "A")], "driver_id string, driver_name string")
+    plan = title_race(sessions(spark, [(2024, 1, "x", "a", 1.0, 1, "RACE", "1")]), drivers)._jdf.queryExecution().optimizedPlan().toString()
+    limits = [line for line in plan.split("\n") if "WindowGroupLimit" in line and "level#" in line]
+    assert plan.count("Generate explode(flatten") == len(limits) > 0
+
+
 def test_last_leaders_are_the_champions(spark, sf0001):
     race, champions = standings.title_race(spark, sf0001), standings.season_champions(spark, sf0001)
     last = race.groupBy("season").agg({"round": "max"}).withColumnRenamed("max(round)", "round")
