@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from pitwall.jobs import standings
 from pitwall.operators.history import standings_history
-from pitwall.operators.model import session_flags
+from pitwall.operators.model import FACT_KEY, session_flags
 from pitwall.operators.title_race import title_race
+from pitwall.plans.rebuild import scoring_rows
+from pitwall.sources.entities import ENTITIES, bronze_schema
 
 
 def sessions(spark, rows):
@@ -77,3 +82,12 @@ def test_retirements_and_contradictions_of_a_small_season(spark):
     # Positions 2, 3 and 5 are free, two rows hold position 1, b has two rows, and b's 19 points at 4 exceed 18 at 1.
     assert {(r.rule, r.findings) for r in audit_classifications(fact).collect()} == {
         ("missing_position", 3), ("shared_position", 1), ("repeated_driver", 1), ("points_order", 1)}
+
+
+def test_results_of_all_batches_are_shuffled_once(spark):
+    # Made-up lines: one result and one sprint.
+    line = {"season": 2024, "round": 1, "constructorId": "c", "driverId": "d", "points": 1.0, "batch_id": "1"}
+    lines = {name: spark.createDataFrame([line], bronze_schema(ENTITIES[name])) for name in ("results", "sprints")}
+    versions = Window.partitionBy(*FACT_KEY).orderBy("batch_id")
+    before = scoring_rows(lines, per_batch=True).withColumn("before", F.lag("points").over(versions))
+    assert before._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
